@@ -179,3 +179,71 @@ def readmission_rate_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_star(spark: SparkSession, folder: str) -> DataFrame:
     return star.revenue_star(_fact(spark, folder))
+
+
+# Data quality -------------------------------------------------------------
+
+
+def source_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.operators.quality import source_constraint_audit as audit
+
+    return audit(_src(spark, folder, *FACT_SOURCES))
+
+
+def negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.operators.quality import negative_amounts as check
+
+    return check(_fact(spark, folder))
+
+
+def discharge_before_admission(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.operators.quality import discharge_before_admission as check
+
+    return check(_fact(spark, folder))
+
+
+def missing_data_triage(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.operators.quality import missing_data_triage as triage
+
+    return triage(_src(spark, folder, *FACT_SOURCES))
+
+
+def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows without a patient dimension row (empty on a sound load)."""
+    from wardstar.operators.quality import orphan_facts as check
+
+    src = _src(spark, folder, *FACT_SOURCES)
+    dims = build_dimensions(spark, src)
+    fact = facts.fact_encounters(src, dims, AS_OF)
+    return check(fact, dims["dim_patient"], src["encounters"])
+
+
+def error_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The error-log rows a full load of ``folder`` appends (not written)."""
+    from pyspark.sql import functions as F
+
+    from wardstar.operators import quality
+    from wardstar.plans.loads import FULL_LOAD_JOB, load_findings
+
+    src = _src(spark, folder, *FACT_SOURCES)
+    wh = build_star(spark, src)
+    return quality.error_log_rows(load_findings(src, wh), FULL_LOAD_JOB, F.localtimestamp())
+
+
+def star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.operators.quality import star_reconciliation as reconcile
+
+    src = _src(spark, folder, *FACT_SOURCES)
+    dims = build_dimensions(spark, src)
+    return reconcile(src["encounters"], src["billing"], facts.fact_encounters(src, dims, AS_OF))
+
+
+def warehouse_full_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Full load of ``folder`` into the warehouse at ``root`` (a fresh folder
+    under the session's checkpoint folder when not given); returns the
+    published fact."""
+    from wardstar.plans.loads import warehouse_full_load as load
+    from wardstar.session import scratch_path
+
+    target = root or scratch_path(spark, "warehouse")
+    return load(spark, _src(spark, folder, *FACT_SOURCES), target)
