@@ -247,3 +247,104 @@ def warehouse_full_load(spark: SparkSession, folder: str, root: str | None = Non
 
     target = root or scratch_path(spark, "warehouse")
     return load(spark, _src(spark, folder, *FACT_SOURCES), target)
+
+
+# Incremental maintenance --------------------------------------------------
+
+
+def changed_patients_since(spark: SparkSession, folder: str, since: str = "2024-01-01") -> DataFrame:
+    """Patient change rows on or after ``since`` (copies kept)."""
+    from wardstar.operators.incremental import changed_rows
+
+    return changed_rows(_src(spark, folder, "patient_updates")["patient_updates"], since, ["updated_date"])
+
+
+def changed_encounters_since(spark: SparkSession, folder: str, since: str = "2025-01-01") -> DataFrame:
+    """Encounters changed or admitted on or after ``since``."""
+    from wardstar.operators.incremental import changed_encounters
+
+    return changed_encounters(_src(spark, folder, "encounters")["encounters"], since)
+
+
+def _patient_versions(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.operators.incremental import scd2_patient as replay
+
+    s = _src(spark, folder, "patients", "patient_updates")
+    return replay(dim.dim_patient(s["patients"], AS_OF), s["patient_updates"])
+
+
+def _provider_versions(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.operators.incremental import scd2_provider as replay
+
+    s = _src(spark, folder, "providers", "provider_updates", "specialties", "departments")
+    base = dim.dim_provider(s["providers"], s["specialties"], s["departments"], AS_OF)
+    return replay(base, s["provider_updates"], s["specialties"], s["departments"])
+
+
+def scd2_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the patient dimension after replaying the change feed."""
+    return _patient_versions(spark, folder)
+
+
+def scd2_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the provider dimension after replaying the change feed."""
+    return _provider_versions(spark, folder)
+
+
+def scd2_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Integrity problems of the replayed patient dimension (empty when sound)."""
+    from wardstar.operators.quality import scd2_integrity_audit as audit
+
+    return audit(_patient_versions(spark, folder))
+
+
+def patient_type1_overwrite(spark: SparkSession, folder: str, age_at: str = "2025-07-01") -> DataFrame:
+    """Overwrite mode for patients: latest values, one row per patient."""
+    from wardstar.operators.incremental import patient_type1_overwrite as overwrite
+
+    s = _src(spark, folder, "patients", "patient_updates")
+    return overwrite(s["patients"], s["patient_updates"], dim.dim_patient(s["patients"], AS_OF), AS_OF, age_at)
+
+
+def encounter_type_seed(spark: SparkSession, folder: str) -> DataFrame:
+    """The encounter-type dimension with the five standard types and categories."""
+    from wardstar.operators.incremental import encounter_type_seed as seed
+
+    return seed(dim.dim_encounter_type(_src(spark, folder, "encounters")["encounters"]))
+
+
+def provider_as_of_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider version and specialty valid at each encounter's admission."""
+    from wardstar.operators.incremental import provider_as_of_lookup as lookup
+
+    enc = _src(spark, folder, "encounters")["encounters"]
+    return lookup(enc, _provider_versions(spark, folder)).select(
+        "encounter_id", "provider_id", "specialty_id", "effective_start_date"
+    )
+
+
+def reference_dimension_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Weekly overwrite refresh of the five reference dimensions.
+
+    With ``root``, the published warehouse's dimensions are refreshed from
+    the sources; without it, dimensions freshly built from the sources are
+    (so nothing changes). Returns per dimension the rows after the refresh
+    and how many were inserted, updated or left unchanged.
+    """
+    from wardstar.plans.refresh import refresh_reference_dimensions, reference_refresh_summary
+    from wardstar.sources import publish
+
+    s = _src(spark, folder, "specialties", "departments", "diagnoses", "procedures", "encounters")
+    if root:
+        names = ("dim_specialty", "dim_department", "dim_diagnosis", "dim_procedure", "dim_encounter_type")
+        current = {n: publish.read_published(spark, root, n) for n in names}
+    else:
+        current = {
+            "dim_specialty": dim.dim_specialty(s["specialties"]),
+            "dim_department": dim.dim_department(s["departments"]),
+            "dim_diagnosis": dim.dim_diagnosis(s["diagnoses"]),
+            "dim_procedure": dim.dim_procedure(s["procedures"]),
+            "dim_encounter_type": dim.dim_encounter_type(s["encounters"]),
+        }
+    refreshed = refresh_reference_dimensions(current, s)
+    return reference_refresh_summary(current, refreshed)

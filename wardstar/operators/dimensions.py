@@ -94,23 +94,27 @@ def dim_procedure(procedures: DataFrame) -> DataFrame:
     return keyed.select("procedure_key", "procedure_id", "cpt_code", "cpt_description")
 
 
-def patient_version(rows: DataFrame, start) -> DataFrame:
+def patient_version(rows: DataFrame, start, carry=(), age_at=None) -> DataFrame:
     """Patient attributes as a new current version starting at ``start``.
 
-    ``start`` is a date or a date Column; age and age band are taken at it.
+    ``start`` is a date or a date Column; age and age band are taken at
+    ``age_at`` (default: the start). ``carry`` lists extra columns to keep.
     """
     start_col = as_column(start)
+    age_col = as_column(age_at) if age_at is not None else start_col
     return rows.select(
         "patient_id", "first_name", "last_name", "gender", "date_of_birth",
-        completed_years(F.col("date_of_birth"), start_col).alias("age"),
+        completed_years(F.col("date_of_birth"), age_col).alias("age"),
         "mrn",
         start_col.cast("date").alias("effective_start_date"),
+        *carry,
     ).select(
         "patient_id", "first_name", "last_name", "gender", "date_of_birth", "age",
         age_band(F.col("age")).alias("age_group"),
         "mrn", "effective_start_date",
         F.lit(None).cast("date").alias("effective_end_date"),
         F.lit(True).alias("is_current"),
+        *carry,
     )
 
 
@@ -122,11 +126,12 @@ def dim_patient(patients: DataFrame, as_of="2023-01-01") -> DataFrame:
 
 
 def provider_version(
-    rows: DataFrame, specialties: DataFrame, departments: DataFrame, start
+    rows: DataFrame, specialties: DataFrame, departments: DataFrame, start, carry=()
 ) -> DataFrame:
     """Provider attributes with names of specialty and department carried on.
 
-    The lookups are the two fixed-size reference tables, broadcast.
+    The lookups are the two fixed-size reference tables, broadcast. ``carry``
+    lists extra columns to keep.
     """
     spec = specialties.select("specialty_id", "specialty_name", "specialty_code")
     dept = departments.select("department_id", "department_name")
@@ -142,6 +147,7 @@ def provider_version(
             start_col.cast("date").alias("effective_start_date"),
             F.lit(None).cast("date").alias("effective_end_date"),
             F.lit(True).alias("is_current"),
+            *carry,
         )
     )
 

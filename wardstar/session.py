@@ -98,3 +98,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     into each other's output.
     """
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the session's
+    checkpoint folder, so later plans start from stored data and a lost
+    executor does not recompute the whole history."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)

@@ -41,6 +41,11 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def run_timestamp(run_id: str) -> dt.datetime:
+    """The (UTC, zone-less) time a run id was made."""
+    return dt.datetime.strptime(run_id.split("-")[0], "%Y%m%dT%H%M%S")
+
+
 def run_path(root: str, run_id: str, table: str | None = None) -> str:
     base = f"{root.rstrip('/')}/runs/{run_id}"
     return base if table is None else f"{base}/{table}"
