@@ -348,3 +348,103 @@ def reference_dimension_refresh(spark: SparkSession, folder: str, root: str | No
         }
     refreshed = refresh_reference_dimensions(current, s)
     return reference_refresh_summary(current, refreshed)
+
+
+# Reports --------------------------------------------------------------------
+
+
+def readmission_rate_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.reports import readmission_rate_by_age_group as report
+
+    src = _src(spark, folder, *FACT_SOURCES)
+    dims = build_dimensions(spark, src)
+    return report(facts.fact_encounters(src, dims, AS_OF), dims["dim_patient"])
+
+
+def readmission_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.reports import readmission_rate_by_month as report
+
+    return report(_src(spark, folder, "encounters")["encounters"])
+
+
+def length_of_stay_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.reports import length_of_stay_by_specialty as report
+
+    return report(_fact(spark, folder))
+
+
+def provider_monthly_workload(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.reports import provider_monthly_workload as report
+
+    return report(_src(spark, folder, "encounters")["encounters"], _provider_versions(spark, folder))
+
+
+def daily_inpatient_census(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.reports import daily_inpatient_census as report
+
+    s = _src(spark, folder, "encounters", "departments")
+    return report(s["encounters"], s["departments"])
+
+
+def revenue_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.reports import revenue_by_department_month as report
+
+    s = _src(spark, folder, "billing", "encounters")
+    return report(s["billing"], s["encounters"])
+
+
+def diagnosis_prevalence_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.reports import diagnosis_prevalence_by_month as report
+
+    s = _src(spark, folder, "encounters", "encounter_diagnoses", "diagnoses")
+    return report(s["encounters"], s["encounter_diagnoses"], s["diagnoses"])
+
+
+def top_diagnoses_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.reports import top_diagnoses_by_specialty as report
+
+    s = _src(spark, folder, "encounters", "providers", "specialties", "encounter_diagnoses", "diagnoses")
+    return report(s["encounters"], s["providers"], s["specialties"], s["encounter_diagnoses"], s["diagnoses"])
+
+
+def patient_utilization_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.reports import patient_utilization_summary as report
+
+    s = _src(spark, folder, "encounters", "billing")
+    return report(s["encounters"], s["billing"])
+
+
+def patient_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.operators.matching import patient_duplicate_clusters as clusters
+
+    return clusters(_src(spark, folder, "patients")["patients"])
+
+
+# Approximate aggregates -------------------------------------------------------
+
+
+def approx_unique_patients_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.approximate import approx_unique_patients_monthly as report
+
+    s = _src(spark, folder, "encounters", "providers", "specialties")
+    return report(s["encounters"], s["providers"], s["specialties"])
+
+
+def approx_top_code_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.approximate import approx_top_code_pairs as report
+
+    s = _src(spark, folder, "encounter_diagnoses", "diagnoses", "encounter_procedures", "procedures")
+    return report(s["encounter_diagnoses"], s["diagnoses"], s["encounter_procedures"], s["procedures"])
+
+
+def approx_length_of_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.approximate import approx_length_of_stay_quantiles as report
+
+    return report(_fact(spark, folder))
+
+
+def approx_claim_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstar.plans.approximate import approx_claim_lag_quantiles as report
+
+    s = _src(spark, folder, "billing", "encounters")
+    return report(s["billing"], s["encounters"])
