@@ -92,7 +92,8 @@ def opening_changes(
 
 
 def apply_versions(
-    dim: DataFrame, new_versions: DataFrame, key: str, surrogate: str, columns: Sequence[str]
+    dim: DataFrame, new_versions: DataFrame, key: str, surrogate: str, columns: Sequence[str],
+    keymap: DataFrame | None = None,
 ) -> DataFrame:
     """Merge new versions (one per opening change, carrying ``change_id``)
     into a versioned dimension.
@@ -100,14 +101,18 @@ def apply_versions(
     Each new version ends where the entity's next one starts; the last is
     current. A current version that a new one supersedes is closed at the
     first new start. New versions get keys above the dimension's largest,
-    in change order; existing versions keep theirs.
+    in change order (or, given ``keymap`` of change_id to key, that key);
+    existing versions keep theirs.
     """
     order = Window.partitionBy(key).orderBy("change_id")
     chained = (
         new_versions.withColumn("effective_end_date", F.lead("effective_start_date").over(order))
         .withColumn("is_current", F.col("effective_end_date").isNull())
     )
-    keyed = keys_above(dim, surrogate, chained, ["change_id"], surrogate).select(*columns)
+    if keymap is None:
+        keyed = keys_above(dim, surrogate, chained, ["change_id"], surrogate).select(*columns)
+    else:
+        keyed = chained.join(keymap.select("change_id", surrogate), "change_id").select(*columns)
 
     first_start = new_versions.groupBy(key).agg(
         F.min_by("effective_start_date", "change_id").alias("__first_start")

@@ -122,6 +122,24 @@ FACT_COLUMNS = [
     "days_since_last_discharge", "load_date", "last_updated",
 ]
 
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField(name, dtype, True)
+        for name, dtype in [
+            ("encounter_key", L), ("encounter_id", L), ("encounter_date_key", I),
+            ("discharge_date_key", I), ("patient_key", L), ("provider_key", L),
+            ("specialty_key", L), ("department_key", L), ("encounter_type_key", L),
+            ("encounter_date", TS), ("discharge_date", TS), ("length_of_stay_days", I),
+            ("specialty_name", S), ("encounter_type_name", S), ("encounter_year", I),
+            ("encounter_month", I), ("encounter_month_name", S), ("diagnosis_count", L),
+            ("procedure_count", L), ("total_claim_amount", MONEY), ("total_allowed_amount", MONEY),
+            ("billing_count", L), ("is_inpatient", T.BooleanType()),
+            ("previous_discharge_date", TS), ("is_readmission", T.BooleanType()),
+            ("days_since_last_discharge", I), ("load_date", D), ("last_updated", TS),
+        ]
+    ]
+)
+
 PATIENT_DIM_COLUMNS = [
     "patient_key", "patient_id", "first_name", "last_name", "gender", "date_of_birth",
     "age", "age_group", "mrn", "effective_start_date", "effective_end_date", "is_current",
@@ -133,6 +151,12 @@ PROVIDER_DIM_COLUMNS = [
     "effective_start_date", "effective_end_date", "is_current",
 ]
 
+PATIENT_DIM_SCHEMA = _schema(
+    ("patient_key", L), ("patient_id", L), ("first_name", S), ("last_name", S), ("gender", S),
+    ("date_of_birth", D), ("age", I), ("age_group", S), ("mrn", S), ("effective_start_date", D),
+    ("effective_end_date", D), ("is_current", T.BooleanType()),
+)
+
 ERROR_LOG_SCHEMA = _schema(
     ("error_id", L), ("etl_job_name", S), ("error_timestamp", TS), ("source_table", S),
     ("source_record_id", L), ("error_message", S), ("error_severity", S),
