@@ -448,3 +448,22 @@ def approx_claim_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
     s = _src(spark, folder, "billing", "encounters")
     return report(s["billing"], s["encounters"])
+
+
+# Models ---------------------------------------------------------------------
+
+
+def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmission risk at admission for every completed stay."""
+    from wardstar.plans.models import readmission_risk_model as model
+
+    src = _src(spark, folder, "encounters", "patients", "providers", "specialties", "billing")
+    return model(src)
+
+
+def encounter_volume_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
+    """Monthly encounter forecasts per specialty for the months after the data."""
+    from wardstar.plans.models import encounter_volume_forecast as forecast
+
+    s = _src(spark, folder, "encounters", "providers", "specialties")
+    return forecast(s["encounters"], s["providers"], s["specialties"], horizon)
