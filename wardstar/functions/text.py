@@ -12,10 +12,11 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC form of each value; nulls stay null."""
     return values.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
