@@ -33,6 +33,7 @@ def assign_surrogate_keys(
     key_col: str,
     offset=0,
     buckets: int | None = None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = ``offset`` + 1-based rank of each row by ``order_by``.
 
@@ -40,7 +41,10 @@ def assign_surrogate_keys(
     the order total, or tied rows are numbered in an arbitrary order. The
     first column, when numeric, decides the ranges. ``buckets=1`` numbers
     everything in one task and suits tables of a known small size. ``offset``
-    is a number or a Column (for example a broadcast maximum key).
+    is a number or a Column (for example a maximum key as a scalar subquery).
+    ``bounds_from`` is a cheaper table holding the same first column (for
+    example a stored parent table) to take the range boundaries from, when
+    ``df`` itself is expensive to compute; the keys stay exact either way.
     """
     order_by = list(order_by)
     first = order_by[0]
@@ -50,7 +54,8 @@ def assign_surrogate_keys(
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         # A bounded list of n_buckets - 1 numbers reaches the driver.
-        bounds = df.approxQuantile(first, probs, 1.0 / (4 * n_buckets))
+        source = bounds_from if bounds_from is not None else df
+        bounds = source.approxQuantile(first, probs, 1.0 / (4 * n_buckets))
         bounds = sorted({float(b) for b in bounds if b is not None})
     else:
         bounds = []

@@ -208,7 +208,8 @@ def bridge_diagnoses(
         .join(fact.select("encounter_id", "encounter_key"), "encounter_id")
     )
     keyed = assign_surrogate_keys(
-        links, ["encounter_id", "diagnosis_id", "diagnosis_sequence"], "bridge_diagnosis_key"
+        links, ["encounter_id", "diagnosis_id", "diagnosis_sequence"], "bridge_diagnosis_key",
+        bounds_from=encounter_diagnoses.select("encounter_id"),
     )
     return keyed.select("bridge_diagnosis_key", "encounter_key", "diagnosis_key", "encounter_id",
                         "diagnosis_id", "diagnosis_sequence")
@@ -226,7 +227,8 @@ def bridge_procedures(
         .join(fact.select("encounter_id", "encounter_key"), "encounter_id")
     )
     keyed = assign_surrogate_keys(
-        links, ["encounter_id", "procedure_id", "procedure_date"], "bridge_procedure_key"
+        links, ["encounter_id", "procedure_id", "procedure_date"], "bridge_procedure_key",
+        bounds_from=encounter_procedures.select("encounter_id"),
     )
     return keyed.select("bridge_procedure_key", "encounter_key", "procedure_key", "encounter_id",
                         "procedure_id", "procedure_date")

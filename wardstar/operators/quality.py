@@ -187,12 +187,17 @@ def findings(
     return reduce(DataFrame.unionByName, parts)
 
 
-def error_log_rows(found: DataFrame, job_name: str, run_ts: Column, offset: int = 0) -> DataFrame:
+def error_log_rows(
+    found: DataFrame, job_name: str, run_ts: Column, offset: int = 0, bounds_from: DataFrame | None = None
+) -> DataFrame:
     """Shape findings as error-log rows with ids above ``offset``, the
     largest id already in the log, so appending them never changes earlier
-    rows."""
+    rows. ``bounds_from`` (a table with a ``source_record_id`` column, such
+    as the encounter ids) spares computing the findings twice for the id
+    ranges."""
     keyed = assign_surrogate_keys(
-        found, ["source_record_id", "rule_order", "source_table"], "error_id", offset=offset
+        found, ["source_record_id", "rule_order", "source_table"], "error_id", offset=offset,
+        bounds_from=bounds_from,
     )
     return keyed.select(
         "error_id",

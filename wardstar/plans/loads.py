@@ -109,7 +109,10 @@ def warehouse_full_load(
     wh = write_star(spark, src, root, run_id, as_of, calendar_start, calendar_end)
 
     found = load_findings(src, wh)
-    rows = quality.error_log_rows(found, job_name, F.localtimestamp(), last_error_id(spark, root))
+    rows = quality.error_log_rows(
+        found, job_name, F.localtimestamp(), last_error_id(spark, root),
+        bounds_from=src["encounters"].select(F.col("encounter_id").alias("source_record_id")),
+    )
     orphans = wh["fact_encounters"].join(wh["dim_patient"].select("patient_key"), "patient_key", "left_anti")
     if not orphans.isEmpty():
         publish.append_error_log(rows.where(F.col("error_severity") == quality.CRITICAL), root)

@@ -192,7 +192,10 @@ def warehouse_daily_refresh(
 
     triage = quality.missing_data_triage(src)
     found = quality.findings(triage, fact, written["dim_patient"], src["encounters"])
-    rows = quality.error_log_rows(found, job_name, run_ts, last_error_id(spark, root))
+    rows = quality.error_log_rows(
+        found, job_name, run_ts, last_error_id(spark, root),
+        bounds_from=src["encounters"].select(F.col("encounter_id").alias("source_record_id")),
+    )
     orphans = fact.join(written["dim_patient"].select("patient_key"), "patient_key", "left_anti")
     if not orphans.isEmpty():
         publish.append_error_log(rows.where(F.col("error_severity") == quality.CRITICAL), root)

@@ -51,14 +51,29 @@ def run_path(root: str, run_id: str, table: str | None = None) -> str:
     return base if table is None else f"{base}/{table}"
 
 
+def files_per_partition(spark: SparkSession) -> int:
+    """Files written per table partition (month): enough spread that no month
+    is written by a single task on a large cluster, few enough to avoid small
+    files; scales with the configured shuffle parallelism."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // 64)
+
+
 def write_table(df: DataFrame, root: str, run_id: str, table: str) -> None:
     """Write one warehouse table into a run folder (replacing a partial
-    attempt of the same run)."""
-    writer = df.write.mode("overwrite")
+    attempt of the same run).
+
+    A partitioned table is first spread by its partition columns plus a hash
+    salt, so each month is written as a bounded number of files by as many
+    tasks, instead of every task writing a small file for every month.
+    """
     parts = PARTITION_COLUMNS.get(table)
     if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(run_path(root, run_id, table))
+        spread = files_per_partition(df.sparkSession)
+        salt = F.pmod(F.xxhash64(*df.columns[:2]), F.lit(spread))
+        df = df.repartition(*[F.col(c) for c in parts], salt)
+        df.write.mode("overwrite").partitionBy(*parts).parquet(run_path(root, run_id, table))
+    else:
+        df.write.mode("overwrite").parquet(run_path(root, run_id, table))
 
 
 def read_run_table(spark: SparkSession, root: str, run_id: str, table: str, columns=None) -> DataFrame:
