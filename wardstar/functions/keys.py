@@ -60,19 +60,23 @@ def assign_surrogate_keys(
     else:
         bounds = []
 
-    if bounds:
-        splits = [float("-inf")] + bounds + [float("inf")]
-        staged = df.withColumn(
-            "__key_value", F.coalesce(F.col(first).cast("double"), F.lit(float("inf")))
-        )
-        bucketed = (
-            Bucketizer(splits=splits, inputCol="__key_value", outputCol=_BUCKET)
-            .transform(staged)
-            .drop("__key_value")
-            .withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
-        )
-    else:
-        bucketed = df.withColumn(_BUCKET, F.lit(0))
+    offset_col = offset if not isinstance(offset, (int, float)) else F.lit(offset)
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    if not bounds:
+        # A single range: a table of known small size, numbered in one task.
+        rank = F.row_number().over(Window.orderBy(*order))
+        return df.withColumn(key_col, (offset_col + rank).cast("long"))
+
+    splits = [float("-inf")] + bounds + [float("inf")]
+    staged = df.withColumn(
+        "__key_value", F.coalesce(F.col(first).cast("double"), F.lit(float("inf")))
+    )
+    bucketed = (
+        Bucketizer(splits=splits, inputCol="__key_value", outputCol=_BUCKET)
+        .transform(staged)
+        .drop("__key_value")
+        .withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+    )
 
     # One row per range: a table of at most n_buckets rows, prefix-summed in
     # a single small task and broadcast back.
@@ -91,8 +95,6 @@ def assign_surrogate_keys(
         .drop("count")
     )
 
-    offset_col = offset if not isinstance(offset, (int, float)) else F.lit(offset)
-    order = [F.col(c).asc_nulls_last() for c in order_by]
     within = Window.partitionBy(_BUCKET).orderBy(*order)
     return (
         bucketed.join(F.broadcast(starts), _BUCKET)

@@ -58,7 +58,9 @@ def changed_rows(
     since_date = as_column(since).cast("date")
     conds = [F.col(c) >= since_date for c in date_cols]
     conds += [F.col(c) >= day_start(since) for c in time_cols]
-    return df.where(F.coalesce(reduce(lambda a, b: a | b, conds), F.lit(False)))
+    # A null comparison drops the row, as it should, and keeps the predicate
+    # simple enough to be pushed into the Parquet scan.
+    return df.where(reduce(lambda a, b: a | b, conds))
 
 
 def changed_encounters(encounters: DataFrame, since) -> DataFrame:
