@@ -68,7 +68,9 @@ def dim_provider(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return dim.dim_date(spark)
+    """Calendar dimension spanning the years of the encounters' admissions
+    and discharges."""
+    return dim.dim_date_for(_src(spark, folder, "encounters")["encounters"])
 
 
 def patient_surrogate_keys(spark: SparkSession, folder: str, offset: int = 1000) -> DataFrame:

@@ -57,6 +57,26 @@ def dim_date(spark: SparkSession, start="2018-01-01", end="2027-12-31") -> DataF
     )
 
 
+def calendar_years(encounters: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last day of the years the admissions and discharges cover
+    (two dates reach the driver); None when there are no dates."""
+    row = encounters.agg(
+        F.least(F.min("encounter_date"), F.min("discharge_date")).alias("lo"),
+        F.greatest(F.max("encounter_date"), F.max("discharge_date")).alias("hi"),
+    ).first()
+    if row["lo"] is None:
+        return None
+    return dt.date(row["lo"].year, 1, 1), dt.date(row["hi"].year, 12, 31)
+
+
+def dim_date_for(encounters: DataFrame) -> DataFrame:
+    """The calendar dimension spanning the encounters' years (empty when
+    there are none)."""
+    span = calendar_years(encounters)
+    start, end = span if span else (dt.date(2000, 1, 2), dt.date(2000, 1, 1))
+    return dim_date(encounters.sparkSession, start, end)
+
+
 def dim_specialty(specialties: DataFrame) -> DataFrame:
     """Specialties with a surrogate key; a fixed-size table, keyed in one task."""
     keyed = assign_surrogate_keys(specialties, ["specialty_id"], "specialty_key", buckets=1)

@@ -134,3 +134,24 @@ LEFT JOIN departments d ON d.department_id = p.department_id
 SURROGATE_KEY_ASSIGNMENT_SQL = """
 SELECT patient_id, 1000 + ROW_NUMBER() OVER (ORDER BY patient_id) AS patient_key FROM patients
 """
+
+DIM_DATE_SQL = """
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key,
+       CAST(d AS DATE) AS calendar_date,
+       CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month,
+       monthname(d) AS month_name,
+       CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(day(d) AS INTEGER) AS day,
+       dayname(d) AS day_of_week,
+       CAST(isodow(d) AS INTEGER) AS day_of_week_number,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+       isodow(d) >= 6 AS is_weekend
+FROM (
+  SELECT unnest(generate_series(
+           make_date(CAST(year(least(MIN(encounter_date), MIN(discharge_date))) AS BIGINT), 1, 1),
+           make_date(CAST(year(greatest(MAX(encounter_date), MAX(discharge_date))) AS BIGINT), 12, 31),
+           INTERVAL 1 DAY)) AS d
+  FROM encounters
+)
+"""
