@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks, the change
+"""Expected-result SQL (DuckDB dialect) for the data-quality checks, the change
 capture and the full-load dimensions, written independently of the DataFrame
 code; the test suite compares the two over the same Parquet tables."""
 

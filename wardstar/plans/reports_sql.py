@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the operational reports, written
+"""Expected-result SQL (DuckDB dialect) for the operational reports, written
 independently of the DataFrame code; the test suite compares the two over
 the same Parquet tables."""
 

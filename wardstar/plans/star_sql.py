@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star-form questions, over the fact
+"""Expected-result SQL (DuckDB dialect) for the star-form questions, over the fact
 and bridges that ``operators.facts_sql`` defines. Ratios are rounded half up
 once, in integer arithmetic."""
 
