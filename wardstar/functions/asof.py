@@ -84,17 +84,10 @@ def nearest_point(
     level1 = (F.max if backward else F.min)(point_t).over(same_day)
     within = events.withColumn(_ROW, level1).where(F.col(_TAG) == probe_tag).drop(_TAG)
 
-    # Level 2: one row per (key, day) carrying that day's extreme point.
-    day_extreme = (F.max if backward else F.min)(_T)
-    days = (
-        pts.groupBy(*keys, _DAY)
-        .agg(day_extreme.alias("__day_point"))
-        .unionByName(
-            prb.select(*keys, _DAY).distinct().withColumn("__day_point", F.lit(None).cast(pts.schema[_T].dataType))
-        )
-        .groupBy(*keys, _DAY)
-        .agg((F.max if backward else F.min)("__day_point").alias("__day_point"))
-    )
+    # Level 2: one row per (key, day) carrying that day's extreme point (null
+    # on days with probes only), in one aggregation with map-side partial
+    # results, so a busy key's day is reduced before it is shuffled.
+    days = events.groupBy(*keys, _DAY).agg((F.max if backward else F.min)(point_t).alias("__day_point"))
     if backward:
         other_days = Window.partitionBy(*keys).orderBy(_DAY).rowsBetween(
             Window.unboundedPreceding, -1
