@@ -33,7 +33,14 @@ from wardstar.schemas import (
     PATIENT_DIM_SCHEMA,
     SOURCE_SCHEMAS,
 )
-from wardstar.streaming.state import BATCH, latest_per_key, read_state, source_stream, write_batch
+from wardstar.streaming.state import (
+    BATCH,
+    history_of,
+    latest_per_key,
+    read_state,
+    source_stream,
+    write_batch,
+)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None):
@@ -154,10 +161,9 @@ def start_readmission_stream_alerts(
     schema = SOURCE_SCHEMAS["encounters"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(completed_stays(batch), state_root, "stays", batch_id)
-        so_far = read_state(spark, state_root, "stays", schema, below=batch_id + 1).drop(BATCH)
+        write_batch(completed_stays(batch), state_root, "stays", batch_id, by_patient=True)
         touched = completed_stays(batch).where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
-        history = so_far.join(touched, "patient_id", "left_semi")
+        history = history_of(spark, state_root, "stays", schema, batch_id + 1, touched)
         write_batch(readmission_columns(history), state_root, "alerts", batch_id)
 
     stream = source_stream(spark, landing, schema, files_per_batch)
@@ -197,8 +203,7 @@ def start_encounter_stream_fact_upsert(
         T.StructField("encounter_type_key", T.LongType()), T.StructField("encounter_type_name", T.StringType())
     ])
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, state_root, "encounters", batch_id)
-        so_far = read_state(spark, state_root, "encounters", schema, below=batch_id + 1).drop(BATCH)
+        write_batch(batch, state_root, "encounters", batch_id, by_patient=True)
         types = read_state(spark, state_root, "encounter_types", type_schema, below=batch_id).drop(BATCH)
         new_types = (
             batch.where(F.col("encounter_type").isNotNull())
@@ -212,10 +217,8 @@ def start_encounter_stream_fact_upsert(
         all_types = read_state(spark, state_root, "encounter_types", type_schema, below=batch_id + 1).drop(BATCH)
 
         touched = batch.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
-        scope = so_far.join(touched, "patient_id", "left_semi").unionByName(
-            batch.where(F.col("patient_id").isNull())
-        )
-        history = so_far.join(touched, "patient_id", "left_semi")
+        history = history_of(spark, state_root, "encounters", schema, batch_id + 1, touched)
+        scope = history.unionByName(batch.where(F.col("patient_id").isNull()))
         keyed = keyed_encounters(scope, {**dims, "dim_encounter_type": all_types})
         ids = scope.select("encounter_id")
         fact = assemble_fact(
@@ -255,8 +258,7 @@ def start_patient_update_stream_scd2(
     schema = SOURCE_SCHEMAS["patient_updates"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, state_root, "changes", batch_id)
-        so_far = read_state(spark, state_root, "changes", schema, below=batch_id + 1).drop(BATCH)
+        write_batch(batch, state_root, "changes", batch_id, by_patient=True)
         keymap = read_state(spark, state_root, "keymap", _KEYMAP, below=batch_id).drop(BATCH)
         fresh = batch.select("change_id").distinct().join(keymap, "change_id", "left_anti")
         in_use = dim_patient.select("patient_key").unionByName(keymap.select("patient_key"))
@@ -267,7 +269,7 @@ def start_patient_update_stream_scd2(
         all_keys = read_state(spark, state_root, "keymap", _KEYMAP, below=batch_id + 1).drop(BATCH)
         touched = batch.select("patient_id").distinct()
         base = dim_patient.join(touched, "patient_id", "left_semi")
-        changes = so_far.join(touched, "patient_id", "left_semi")
+        changes = history_of(spark, state_root, "changes", schema, batch_id + 1, touched)
         versions = _replay_with_keys(base, changes, all_keys)
         write_batch(versions, state_root, "versions", batch_id)
 

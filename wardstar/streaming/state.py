@@ -16,23 +16,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+BUCKET = "patient_bucket"
+# Fixed for the life of a state folder: rows written under one bucket count
+# must be looked up under the same count after every restart.
+PATIENT_BUCKETS = 256
+
+
+def patient_bucket(col: str = "patient_id") -> F.Column:
+    """Hash bucket of a patient id, the second partition level of history
+    tables; null ids share one bucket."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(PATIENT_BUCKETS)).cast("int")
 
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write (or rewrite, on replay) one batch's rows of ``table``."""
-    df.write.mode("overwrite").parquet(f"{table_path(root, table)}/{BATCH}={batch_id}")
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int, by_patient: bool = False) -> None:
+    """Write (or rewrite, on replay) one batch's rows of ``table``; with
+    ``by_patient`` the rows are also partitioned by patient bucket."""
+    target = f"{table_path(root, table)}/{BATCH}={batch_id}"
+    if by_patient:
+        df.withColumn(BUCKET, patient_bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+    else:
+        df.write.mode("overwrite").parquet(target)
 
 
 def read_state(
-    spark: SparkSession, root: str, table: str, schema: T.StructType, below: int | None = None
+    spark: SparkSession, root: str, table: str, schema: T.StructType, below: int | None = None,
+    by_patient: bool = False,
 ) -> DataFrame:
     """All stored batches of ``table`` (those with id below ``below`` when
-    given), with a ``batch_id`` column; empty before the first batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType(), True)])
+    given), with a ``batch_id`` column (and ``patient_bucket`` for tables
+    written ``by_patient``); empty before the first batch."""
+    extra = [T.StructField(BATCH, T.LongType(), True)]
+    if by_patient:
+        extra.append(T.StructField(BUCKET, T.IntegerType(), True))
+    full = T.StructType(list(schema.fields) + extra)
     try:
         df = spark.read.schema(full).option("basePath", table_path(root, table)).parquet(table_path(root, table))
     except Exception as err:
@@ -42,6 +62,22 @@ def read_state(
     return df if below is None else df.where(F.col(BATCH) < F.lit(below))
 
 
+def history_of(
+    spark: SparkSession, root: str, table: str, schema: T.StructType, below: int, patients: DataFrame
+) -> DataFrame:
+    """Rows of a ``by_patient`` history table for the given patients only.
+
+    The semi-join on the bucket partition column lets dynamic partition
+    pruning skip the files of every other bucket."""
+    buckets = patients.select(patient_bucket().alias(BUCKET)).distinct()
+    rows = read_state(spark, root, table, schema, below=below, by_patient=True)
+    return (
+        rows.join(F.broadcast(buckets), BUCKET, "left_semi")
+        .join(patients.select("patient_id"), "patient_id", "left_semi")
+        .drop(BATCH, BUCKET)
+    )
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of each key's most recent batch (an aggregate and a join, no
     window over the key)."""
