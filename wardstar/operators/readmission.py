@@ -122,13 +122,25 @@ def readmission_episodes(encounters: DataFrame, days: int = READMISSION_WINDOW_D
 
     episodes = stays.select("encounter_id", "patient_id", "encounter_date").join(
         labels, "encounter_id"
+    ).withColumn("__day", F.unix_date(F.to_date("encounter_date")))
+    # Rank within (episode, day), then add the stays of the episode's earlier
+    # days; the day window holds one row per day of an episode, so even a
+    # very long episode is numbered by many tasks.
+    per_day = episodes.groupBy("component", "__day").agg(F.count(F.lit(1)).alias("__n"))
+    by_day = Window.partitionBy("component").orderBy("__day")
+    offsets = per_day.select(
+        "component", "__day",
+        F.coalesce(F.sum("__n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("__before"),
+        F.sum("__n").over(Window.partitionBy("component")).alias("episode_size"),
     )
-    in_episode = Window.partitionBy("component")
-    ordered = in_episode.orderBy("encounter_date", "encounter_id")
-    return episodes.select(
+    same_day = Window.partitionBy("component", "__day").orderBy("encounter_date", "encounter_id")
+    return episodes.withColumn("__rank", F.row_number().over(same_day)).join(
+        offsets, ["component", "__day"]
+    ).select(
         "encounter_id",
         "patient_id",
         F.col("component").alias("episode_id"),
-        F.count(F.lit(1)).over(in_episode).alias("episode_size"),
-        F.row_number().over(ordered).cast("int").alias("position"),
+        F.col("episode_size").cast("long"),
+        (F.col("__before") + F.col("__rank")).cast("int").alias("position"),
     )
