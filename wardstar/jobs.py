@@ -469,3 +469,10 @@ def encounter_volume_forecast(spark: SparkSession, folder: str, horizon: int = 6
 
     s = _src(spark, folder, "encounters", "providers", "specialties")
     return forecast(s["encounters"], s["providers"], s["specialties"], horizon)
+
+
+def claim_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per claim month and normalized status, with amounts and shares."""
+    from wardstar.plans.reports import claim_status_by_month as report
+
+    return report(_src(spark, folder, "billing")["billing"])

@@ -214,3 +214,32 @@ def patient_utilization_summary(encounters: DataFrame, billing: DataFrame) -> Da
         )
     )
 
+
+
+def claim_status_by_month(billing: DataFrame) -> DataFrame:
+    """Claims per claim month and status, with the status trimmed and in
+    lower case so spelling variants merge (null status is its own group):
+    claim count, claimed and allowed totals, and the share of the month's
+    claims in percent. Shows how much of a month is still pending or denied."""
+    zero = F.lit(0).cast(MONEY_TOTAL)
+    per_status = (
+        billing.select(
+            year_month(F.col("claim_date")).alias("claim_month"),
+            F.lower(F.trim("claim_status")).alias("claim_status"),
+            "claim_amount", "allowed_amount",
+        )
+        .groupBy("claim_month", "claim_status")
+        .agg(
+            F.count(F.lit(1)).alias("claims"),
+            F.coalesce(F.sum("claim_amount"), zero).cast(MONEY_TOTAL).alias("claimed"),
+            F.coalesce(F.sum("allowed_amount"), zero).cast(MONEY_TOTAL).alias("allowed"),
+        )
+    )
+    # Month totals: one small row per month, joined back on the month.
+    months = per_status.groupBy(F.col("claim_month").alias("__month")).agg(
+        F.sum("claims").alias("__month_claims")
+    )
+    return per_status.join(months, F.col("claim_month").eqNullSafe(F.col("__month"))).select(
+        "claim_month", "claim_status", "claims", "claimed", "allowed",
+        percent_half_up(F.col("claims"), F.col("__month_claims")).alias("share_pct"),
+    )

@@ -139,3 +139,17 @@ LEFT JOIN allowed a ON a.encounter_id = e.encounter_id
 WHERE e.patient_id IS NOT NULL
 GROUP BY 1
 """
+
+CLAIM_STATUS_BY_MONTH_SQL = """
+WITH per_status AS (
+  SELECT strftime(claim_date, '%Y-%m') AS claim_month, lower(trim(claim_status)) AS claim_status,
+         COUNT(*) AS claims,
+         CAST(COALESCE(SUM(claim_amount), 0) AS DECIMAL(22,2)) AS claimed,
+         CAST(COALESCE(SUM(allowed_amount), 0) AS DECIMAL(22,2)) AS allowed
+  FROM billing GROUP BY 1, 2
+),
+months AS (SELECT claim_month, SUM(claims) AS n FROM per_status GROUP BY 1)
+SELECT p.claim_month, p.claim_status, p.claims, p.claimed, p.allowed,
+       """ + _RATE.format(num="p.claims", den="m.n") + """ AS share_pct
+FROM per_status p JOIN months m ON p.claim_month IS NOT DISTINCT FROM m.claim_month
+"""
