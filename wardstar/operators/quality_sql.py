@@ -155,3 +155,81 @@ FROM (
   FROM encounters
 )
 """
+
+SOURCE_CONSTRAINT_AUDIT_SQL = """
+WITH pk AS (
+  SELECT 'patients' AS t, 'patient_id' AS c, patient_id AS v FROM patients
+  UNION ALL SELECT 'specialties', 'specialty_id', specialty_id FROM specialties
+  UNION ALL SELECT 'departments', 'department_id', department_id FROM departments
+  UNION ALL SELECT 'providers', 'provider_id', provider_id FROM providers
+  UNION ALL SELECT 'encounters', 'encounter_id', encounter_id FROM encounters
+  UNION ALL SELECT 'diagnoses', 'diagnosis_id', diagnosis_id FROM diagnoses
+  UNION ALL SELECT 'encounter_diagnoses', 'encounter_diagnosis_id', encounter_diagnosis_id FROM encounter_diagnoses
+  UNION ALL SELECT 'procedures', 'procedure_id', procedure_id FROM procedures
+  UNION ALL SELECT 'encounter_procedures', 'encounter_procedure_id', encounter_procedure_id FROM encounter_procedures
+  UNION ALL SELECT 'billing', 'billing_id', billing_id FROM billing
+),
+pk_counts AS (SELECT t, c, v, COUNT(*) AS n FROM pk GROUP BY t, c, v),
+pk_rule AS (
+  SELECT t AS table_name, c AS column_name, 'primary_key' AS rule,
+         CAST(SUM(CASE WHEN v IS NULL OR n > 1 THEN n ELSE 0 END) AS BIGINT) AS violations
+  FROM pk_counts GROUP BY t, c
+),
+mrn_rule AS (
+  SELECT 'patients' AS table_name, 'mrn' AS column_name, 'unique' AS rule,
+         CAST(COALESCE(SUM(n), 0) AS BIGINT) AS violations
+  FROM (SELECT COUNT(*) AS n FROM patients WHERE mrn IS NOT NULL GROUP BY mrn HAVING COUNT(*) > 1)
+),
+texts AS (
+  SELECT 'patients' AS t, 'first_name' AS c, first_name AS v, 100 AS lim FROM patients
+  UNION ALL SELECT 'patients', 'last_name', last_name, 100 FROM patients
+  UNION ALL SELECT 'patients', 'gender', gender, 1 FROM patients
+  UNION ALL SELECT 'patients', 'mrn', mrn, 20 FROM patients
+  UNION ALL SELECT 'specialties', 'specialty_name', specialty_name, 100 FROM specialties
+  UNION ALL SELECT 'specialties', 'specialty_code', specialty_code, 10 FROM specialties
+  UNION ALL SELECT 'departments', 'department_name', department_name, 100 FROM departments
+  UNION ALL SELECT 'providers', 'first_name', first_name, 100 FROM providers
+  UNION ALL SELECT 'providers', 'last_name', last_name, 100 FROM providers
+  UNION ALL SELECT 'providers', 'credential', credential, 20 FROM providers
+  UNION ALL SELECT 'encounters', 'encounter_type', encounter_type, 50 FROM encounters
+  UNION ALL SELECT 'diagnoses', 'icd10_code', icd10_code, 10 FROM diagnoses
+  UNION ALL SELECT 'diagnoses', 'icd10_description', icd10_description, 200 FROM diagnoses
+  UNION ALL SELECT 'procedures', 'cpt_code', cpt_code, 10 FROM procedures
+  UNION ALL SELECT 'procedures', 'cpt_description', cpt_description, 200 FROM procedures
+  UNION ALL SELECT 'billing', 'claim_status', claim_status, 50 FROM billing
+),
+length_rule AS (
+  SELECT t AS table_name, c AS column_name, 'length' AS rule,
+         CAST(COUNT(*) FILTER (WHERE length(v) > lim) AS BIGINT) AS violations
+  FROM texts GROUP BY t, c
+),
+fk_rule AS (
+  SELECT 'providers' AS table_name, 'specialty_id' AS column_name, 'foreign_key' AS rule,
+         COUNT(*) AS violations FROM providers x
+  WHERE specialty_id IS NOT NULL AND specialty_id NOT IN (SELECT specialty_id FROM specialties WHERE specialty_id IS NOT NULL)
+  UNION ALL SELECT 'providers', 'department_id', 'foreign_key', COUNT(*) FROM providers
+  WHERE department_id IS NOT NULL AND department_id NOT IN (SELECT department_id FROM departments WHERE department_id IS NOT NULL)
+  UNION ALL SELECT 'encounters', 'patient_id', 'foreign_key', COUNT(*) FROM encounters
+  WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients WHERE patient_id IS NOT NULL)
+  UNION ALL SELECT 'encounters', 'provider_id', 'foreign_key', COUNT(*) FROM encounters
+  WHERE provider_id IS NOT NULL AND provider_id NOT IN (SELECT provider_id FROM providers WHERE provider_id IS NOT NULL)
+  UNION ALL SELECT 'encounters', 'department_id', 'foreign_key', COUNT(*) FROM encounters
+  WHERE department_id IS NOT NULL AND department_id NOT IN (SELECT department_id FROM departments WHERE department_id IS NOT NULL)
+  UNION ALL SELECT 'encounter_diagnoses', 'encounter_id', 'foreign_key', COUNT(*) FROM encounter_diagnoses
+  WHERE encounter_id IS NOT NULL AND encounter_id NOT IN (SELECT encounter_id FROM encounters WHERE encounter_id IS NOT NULL)
+  UNION ALL SELECT 'encounter_diagnoses', 'diagnosis_id', 'foreign_key', COUNT(*) FROM encounter_diagnoses
+  WHERE diagnosis_id IS NOT NULL AND diagnosis_id NOT IN (SELECT diagnosis_id FROM diagnoses WHERE diagnosis_id IS NOT NULL)
+  UNION ALL SELECT 'encounter_procedures', 'encounter_id', 'foreign_key', COUNT(*) FROM encounter_procedures
+  WHERE encounter_id IS NOT NULL AND encounter_id NOT IN (SELECT encounter_id FROM encounters WHERE encounter_id IS NOT NULL)
+  UNION ALL SELECT 'encounter_procedures', 'procedure_id', 'foreign_key', COUNT(*) FROM encounter_procedures
+  WHERE procedure_id IS NOT NULL AND procedure_id NOT IN (SELECT procedure_id FROM procedures WHERE procedure_id IS NOT NULL)
+  UNION ALL SELECT 'billing', 'encounter_id', 'foreign_key', COUNT(*) FROM billing
+  WHERE encounter_id IS NOT NULL AND encounter_id NOT IN (SELECT encounter_id FROM encounters WHERE encounter_id IS NOT NULL)
+),
+rules AS (
+  SELECT * FROM pk_rule UNION ALL SELECT * FROM mrn_rule
+  UNION ALL SELECT * FROM length_rule UNION ALL SELECT * FROM fk_rule
+)
+SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations
+FROM rules WHERE violations > 0
+"""
