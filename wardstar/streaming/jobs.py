@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstar.functions.dates import year_month
-from wardstar.functions.keys import keys_above
+from wardstar.functions.keys import assign_surrogate_keys, keys_above
 from wardstar.operators import incremental as inc
 from wardstar.operators.facts import assemble_fact, keyed_encounters
 from wardstar.operators.readmission import completed_stays, readmission_columns
@@ -256,14 +256,17 @@ def start_patient_update_stream_scd2(
     across batches), and rebuilds the versions of the patients it touched
     from their base version and all their changes so far."""
     schema = SOURCE_SCHEMAS["patient_updates"]
+    # The base dimension does not change while the stream runs: its largest
+    # key is read once (a single number), not aggregated in every batch.
+    base_max = int(dim_patient.agg(F.coalesce(F.max("patient_key"), F.lit(0))).first()[0])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, state_root, "changes", batch_id, by_patient=True)
         keymap = read_state(spark, state_root, "keymap", _KEYMAP, below=batch_id).drop(BATCH)
         fresh = batch.select("change_id").distinct().join(keymap, "change_id", "left_anti")
-        in_use = dim_patient.select("patient_key").unionByName(keymap.select("patient_key"))
+        offset = keymap.agg(F.greatest(F.coalesce(F.max("patient_key"), F.lit(0)), F.lit(base_max))).scalar()
         write_batch(
-            keys_above(in_use, "patient_key", fresh, ["change_id"], "patient_key").select(*_KEYMAP.names),
+            assign_surrogate_keys(fresh, ["change_id"], "patient_key", offset=offset).select(*_KEYMAP.names),
             state_root, "keymap", batch_id,
         )
         all_keys = read_state(spark, state_root, "keymap", _KEYMAP, below=batch_id + 1).drop(BATCH)
