@@ -166,3 +166,56 @@ def test_changed_rows_keep_copies_and_skip_nulls(spark):
     got = {r["encounter_id"] for r in changed_encounters(enc, "2025-01-01").collect()}
     assert got == {1, 3}
     assert changed_encounters(enc, "2025-01-01").where(F.col("encounter_id") == 4).count() == 0
+
+
+def test_type1_overwrite_takes_latest_change(spark):
+    rnd = random.Random(33)
+    patients = make_patients(rnd, 12)
+    changes = make_changes(rnd, patients, 40)
+    pdf = spark.createDataFrame(patients, SOURCE_SCHEMAS["patients"])
+    cdf = spark.createDataFrame(changes, SOURCE_SCHEMAS["patient_updates"])
+    from wardstar.operators.incremental import patient_type1_overwrite
+
+    base = dim_patient(pdf, AS_OF)
+    out = patient_type1_overwrite(pdf, cdf, base, AS_OF, dt.date(2025, 7, 1))
+    got = {r["patient_id"]: (tuple(r[c] for c in TRACKED), r["effective_start_date"], r["patient_key"])
+           for r in out.collect()}
+    keys = {r["patient_id"]: r["patient_key"] for r in base.collect()}
+    expected_ids = {p[0] for p in patients} | {c[1] for c in changes}
+    assert set(got) == expected_ids
+    for pid in expected_ids:
+        mine = [c for c in changes if c[1] == pid]
+        if mine:
+            latest = max(mine, key=lambda c: c[0])
+            assert got[pid][0] == tuple(latest[2:7])
+        else:
+            base_row = next(p for p in patients if p[0] == pid)
+            assert got[pid][0] == tuple(base_row[1:6])
+        if pid in keys:
+            assert got[pid][1] == AS_OF and got[pid][2] == keys[pid]
+        else:
+            assert got[pid][1] == min(c[7] for c in mine)
+    assert len({v[2] for v in got.values()}) == len(got)
+
+
+def test_encounter_type_seed_is_idempotent_and_keeps_keys(spark):
+    from wardstar.operators.dimensions import dim_encounter_type
+    from wardstar.operators.incremental import encounter_type_seed
+
+    d = dt.date(2024, 1, 1)
+    enc = spark.createDataFrame(
+        [(i, 1, 1, t, dt.datetime(2024, 1, 1), None, 1, d)
+         for i, t in enumerate(["Inpatient", "inpatient", "ER ", "ER", None, "Outpatient"])],
+        SOURCE_SCHEMAS["encounters"],
+    )
+    dim = dim_encounter_type(enc)
+    once = encounter_type_seed(dim)
+    twice = encounter_type_seed(once.select("encounter_type_key", "encounter_type_name"))
+    rows_once = sorted(once.collect(), key=repr)
+    assert rows_once == sorted(twice.collect(), key=repr)
+    got = {r["encounter_type_name"]: (r["encounter_type_key"], r["encounter_type_category"]) for r in rows_once}
+    before = {r["encounter_type_name"]: r["encounter_type_key"] for r in dim.collect()}
+    assert all(got[n][0] == k for n, k in before.items())
+    assert got["Inpatient"][1] == "Acute" and got["inpatient"][1] is None and got["ER "][1] is None
+    assert got["Telemedicine"][1] == "Virtual" and got["Observation"][1] == "Acute"
+    assert len({v[0] for v in got.values()}) == len(got) == 7
