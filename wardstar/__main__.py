@@ -3,7 +3,8 @@
     python -m wardstar JOB SOURCE_FOLDER OUTPUT_FOLDER [--format parquet|csv]
 
 ``JOB`` is the name of a function in ``wardstar.jobs`` (for example
-``readmission_rate_star``); the result is written to ``OUTPUT_FOLDER``.
+``readmission_rate_star``); the result is written to ``OUTPUT_FOLDER``, which
+must not exist yet.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     result = getattr(jobs, args.job)(spark, args.source_folder)
-    writer = result.write.mode("overwrite")
+    writer = result.write  # fails if the output folder already exists
     if args.format == "csv":
         writer.option("header", True).csv(args.output_folder)
     else:

@@ -188,7 +188,7 @@ def warehouse_daily_refresh(
             src["provider_updates"].agg(F.max("change_id")).scalar(), F.lit(provider_mark).cast("long")
         ).alias("provider_change_id"),
     )
-    marks.write.mode("overwrite").parquet(publish.run_path(root, run_id, STATE_TABLE))
+    marks.write.parquet(publish.run_path(root, run_id, STATE_TABLE))
 
     triage = quality.missing_data_triage(src)
     found = quality.findings(triage, fact, written["dim_patient"], src["encounters"])

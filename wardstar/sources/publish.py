@@ -59,8 +59,7 @@ def files_per_partition(spark: SparkSession) -> int:
 
 
 def write_table(df: DataFrame, root: str, run_id: str, table: str) -> None:
-    """Write one warehouse table into a run folder (replacing a partial
-    attempt of the same run).
+    """Write one warehouse table into its run folder, which the same run made.
 
     A partitioned table is first spread by its partition columns plus a hash
     salt, so each month is written as a bounded number of files by as many
@@ -71,9 +70,9 @@ def write_table(df: DataFrame, root: str, run_id: str, table: str) -> None:
         spread = files_per_partition(df.sparkSession)
         salt = F.pmod(F.xxhash64(*df.columns[:2]), F.lit(spread))
         df = df.repartition(*[F.col(c) for c in parts], salt)
-        df.write.mode("overwrite").partitionBy(*parts).parquet(run_path(root, run_id, table))
+        df.write.partitionBy(*parts).parquet(run_path(root, run_id, table))
     else:
-        df.write.mode("overwrite").parquet(run_path(root, run_id, table))
+        df.write.parquet(run_path(root, run_id, table))
 
 
 def read_run_table(spark: SparkSession, root: str, run_id: str, table: str, columns=None) -> DataFrame:

@@ -1,21 +1,28 @@
 """Exactly-once state for ``foreachBatch`` jobs.
 
-Every micro-batch writes its output into a folder named by its batch id
-(``<table>/batch_id=<n>``) in overwrite mode. Structured Streaming records a
-batch's offsets in the checkpoint before running it and replays exactly the
-same input after a failure, so a replayed batch rewrites its own folder with
-the same rows: nothing is lost and nothing counted twice. Reads that a batch
-makes of earlier state are restricted to batch ids below its own, so a
-replay sees the same state as the first attempt.
+Every micro-batch writes its output into a folder named by its batch id and
+a fresh attempt id (``<table>/batch_id=<n>/attempt=<a>``). Structured
+Streaming records a batch's offsets in the checkpoint before running it and
+replays exactly the same input after a failure, so every complete attempt of
+a batch holds the same rows; readers take one attempt per batch (the latest
+complete one), so nothing is lost and nothing counted twice, and no earlier
+output is ever overwritten or deleted. An attempt that failed mid-write
+leaves no committed files. Reads that a batch makes of earlier state are
+restricted to batch ids below its own, so a replay sees the same state as
+the first attempt.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 BUCKET = "patient_bucket"
 # Fixed for the life of a state folder: rows written under one bucket count
 # must be looked up under the same count after every restart.
@@ -33,13 +40,14 @@ def table_path(root: str, table: str) -> str:
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int, by_patient: bool = False) -> None:
-    """Write (or rewrite, on replay) one batch's rows of ``table``; with
-    ``by_patient`` the rows are also partitioned by patient bucket."""
-    target = f"{table_path(root, table)}/{BATCH}={batch_id}"
+    """Write one attempt of one batch's rows of ``table`` into a new folder;
+    with ``by_patient`` the rows are also partitioned by patient bucket."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    target = f"{table_path(root, table)}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
     if by_patient:
-        df.withColumn(BUCKET, patient_bucket()).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        df.withColumn(BUCKET, patient_bucket()).write.partitionBy(BUCKET).parquet(target)
     else:
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(target)
 
 
 def read_state(
@@ -49,7 +57,7 @@ def read_state(
     """All stored batches of ``table`` (those with id below ``below`` when
     given), with a ``batch_id`` column (and ``patient_bucket`` for tables
     written ``by_patient``); empty before the first batch."""
-    extra = [T.StructField(BATCH, T.LongType(), True)]
+    extra = [T.StructField(BATCH, T.LongType(), True), T.StructField(ATTEMPT, T.StringType(), True)]
     if by_patient:
         extra.append(T.StructField(BUCKET, T.IntegerType(), True))
     full = T.StructType(list(schema.fields) + extra)
@@ -58,8 +66,17 @@ def read_state(
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], full)
-    return df if below is None else df.where(F.col(BATCH) < F.lit(below))
+        return spark.createDataFrame([], full).drop(ATTEMPT)
+    if below is not None:
+        df = df.where(F.col(BATCH) < F.lit(below))
+    # One attempt per batch: the latest that committed. The list of attempts
+    # has one row per batch; adaptive execution broadcasts it while small.
+    attempts = df.select(BATCH, ATTEMPT).distinct().groupBy(BATCH).agg(F.max(ATTEMPT).alias("__keep"))
+    return (
+        df.join(attempts, BATCH)
+        .where(F.col(ATTEMPT) == F.col("__keep"))
+        .drop(ATTEMPT, "__keep")
+    )
 
 
 def history_of(
