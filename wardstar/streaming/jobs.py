@@ -10,6 +10,11 @@ recomputed for the patients a batch touches, over all their rows so far.
 ``start_*`` returns the running ``StreamingQuery``; by default it processes
 what has arrived and stops (``availableNow``), which suits a scheduler, and a
 restart with the same checkpoint folder resumes where it stopped.
+
+``compact_*`` folds a job's state up to a finished batch into snapshots
+(sums for additive parts, the latest row for replaced ones), so the readers
+and later batches scan one snapshot plus the batches after it rather than
+every batch since the start; the readers' results do not change.
 """
 
 from __future__ import annotations
@@ -35,6 +40,7 @@ from wardstar.schemas import (
 )
 from wardstar.streaming.state import (
     BATCH,
+    compact_state,
     history_of,
     latest_per_key,
     read_state,
@@ -97,6 +103,21 @@ def read_unmatched_claims(spark: SparkSession, state_root: str) -> DataFrame:
     return read_state(spark, state_root, "unmatched_claims", SOURCE_SCHEMAS["billing"])
 
 
+def _sum_billing_parts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("encounter_id").agg(
+        F.sum("claim").cast("decimal(22,2)").alias("claim"),
+        F.sum("allowed").cast("decimal(22,2)").alias("allowed"),
+        F.sum("claims").cast("long").alias("claims"),
+        F.max(BATCH).alias(BATCH),
+    )
+
+
+def compact_billing_stream_rollup(spark: SparkSession, state_root: str, through: int) -> None:
+    """Sum the billing parts of batches up to ``through`` per encounter."""
+    compact_state(spark, state_root, "billing_parts", _BILLING_PART, through, fold=_sum_billing_parts)
+    compact_state(spark, state_root, "unmatched_claims", SOURCE_SCHEMAS["billing"], through)
+
+
 # Monthly counts -----------------------------------------------------------------
 
 _COUNT_PART = T.StructType([
@@ -137,6 +158,17 @@ def read_encounter_stream_monthly_counts(spark: SparkSession, state_root: str) -
     )
 
 
+def compact_encounter_stream_monthly_counts(spark: SparkSession, state_root: str, through: int) -> None:
+    """Sum the count parts of batches up to ``through`` per month, specialty,
+    type and patient."""
+    keys = ["encounter_month", "specialty_name", "encounter_type", "patient_id"]
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"), F.max(BATCH).alias(BATCH))
+
+    compact_state(spark, state_root, "count_parts", _COUNT_PART, through, fold=fold)
+
+
 # Readmission alerts ---------------------------------------------------------------
 
 _ALERT = T.StructType([
@@ -183,8 +215,20 @@ def read_readmission_stream_alerts(spark: SparkSession, state_root: str) -> Data
     )
 
 
+def compact_readmission_stream_alerts(spark: SparkSession, state_root: str, through: int) -> None:
+    """Keep each stay's latest assessment up to ``through``; merge the stay
+    history's files per patient bucket."""
+    compact_state(spark, state_root, "alerts", _ALERT, through,
+                  fold=lambda rows: latest_per_key(rows, ["encounter_id"]))
+    compact_state(spark, state_root, "stays", SOURCE_SCHEMAS["encounters"], through, by_patient=True)
+
+
 # Encounter fact -------------------------------------------------------------------
 
+_TYPE_SCHEMA = T.StructType([
+    T.StructField("encounter_type_key", T.LongType()), T.StructField("encounter_type_name", T.StringType())
+])
+
 
 def start_encounter_stream_fact_upsert(
     spark: SparkSession, landing: str, src: dict[str, DataFrame], dims: dict[str, DataFrame],
@@ -199,9 +243,8 @@ def start_encounter_stream_fact_upsert(
     readmission columns are right whatever the arrival order.
     """
     schema = SOURCE_SCHEMAS["encounters"]
-    type_schema = T.StructType([
-        T.StructField("encounter_type_key", T.LongType()), T.StructField("encounter_type_name", T.StringType())
-    ])
+    type_schema = _TYPE_SCHEMA
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, state_root, "encounters", batch_id, by_patient=True)
         types = read_state(spark, state_root, "encounter_types", type_schema, below=batch_id).drop(BATCH)
@@ -239,6 +282,15 @@ def read_encounter_stream_fact(spark: SparkSession, state_root: str) -> DataFram
     return latest_per_key(rows, ["encounter_id"]).select(*FACT_COLUMNS)
 
 
+def compact_encounter_stream_fact_upsert(spark: SparkSession, state_root: str, through: int) -> None:
+    """Keep each encounter's latest fact row up to ``through``; merge the
+    encounter history and the type keys."""
+    compact_state(spark, state_root, "fact", FACT_SCHEMA, through,
+                  fold=lambda rows: latest_per_key(rows, ["encounter_id"]))
+    compact_state(spark, state_root, "encounters", SOURCE_SCHEMAS["encounters"], through, by_patient=True)
+    compact_state(spark, state_root, "encounter_types", _TYPE_SCHEMA, through)
+
+
 # Patient versions -----------------------------------------------------------------
 
 _KEYMAP = T.StructType([T.StructField("change_id", T.LongType()), T.StructField("patient_key", T.LongType())])
@@ -296,3 +348,16 @@ def read_patient_update_stream_scd2(spark: SparkSession, state_root: str, dim_pa
     current = versions.join(last, "patient_id").where(F.col(BATCH) == F.col("__last")).select(*PATIENT_DIM_COLUMNS)
     untouched = dim_patient.join(last, "patient_id", "left_anti").select(*PATIENT_DIM_COLUMNS)
     return untouched.unionByName(current)
+
+
+def compact_patient_update_stream_scd2(spark: SparkSession, state_root: str, through: int) -> None:
+    """Keep, per patient, the versions of the latest batch up to ``through``;
+    merge the change history and the key map."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("patient_id").agg(F.max(BATCH).alias("__last"))
+        return rows.join(last, "patient_id").where(F.col(BATCH) == F.col("__last")).drop("__last")
+
+    compact_state(spark, state_root, "versions", PATIENT_DIM_SCHEMA, through, fold=fold)
+    compact_state(spark, state_root, "changes", SOURCE_SCHEMAS["patient_updates"], through, by_patient=True)
+    compact_state(spark, state_root, "keymap", _KEYMAP, through)
