@@ -71,9 +71,15 @@ def start_billing_stream_rollup(
 ):
     """Keep per-encounter billing totals as claims arrive. Claims of
     unknown or null encounters go to the ``unmatched_claims`` table."""
-    known = encounters.select("encounter_id").distinct()
+    static_ids = encounters.select("encounter_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The static ids are first cut down to this batch's ids (a semi-join
+        # that adaptive execution broadcasts while the batch is small), so a
+        # micro-batch scans one column of the encounters and never shuffles
+        # or deduplicates all of it.
+        batch_ids = batch.where(F.col("encounter_id").isNotNull()).select("encounter_id").distinct()
+        known = static_ids.join(batch_ids, "encounter_id", "left_semi").distinct()
         tagged = batch.join(known.withColumn("__known", F.lit(True)), "encounter_id", "left")
         matched = tagged.where(F.col("__known")).drop("__known")
         part = matched.groupBy("encounter_id").agg(
