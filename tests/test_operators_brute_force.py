@@ -214,3 +214,55 @@ def test_half_up_ratios_are_exact(spark):
         exact = Decimal(100 * a) / Decimal(b)
         want = exact.copy_abs().quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
         assert row["p"] == (want if a >= 0 else -want)
+
+
+def _pair_rows(seed: int, hours: int):
+    """Stays and visits around window edges: visits exactly at a discharge,
+    one microsecond either side of it and of the window's end, before 1970,
+    with null patients, unknown providers and repeated rows."""
+    rnd = random.Random(seed)
+    window = dt.timedelta(hours=hours)
+    micro = dt.timedelta(microseconds=1)
+    rows = []
+    next_id = 0
+    for _ in range(60):
+        patient = rnd.choice([1, 1, 1, 2, 3, None])
+        base = rnd.choice([dt.datetime(1969, 12, 31, 23), T0, dt.datetime(2024, 2, 29)])
+        discharge = base + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 90))
+        rows.append((next_id, patient, rnd.choice([1, 2]), "Inpatient",
+                     discharge - dt.timedelta(hours=rnd.randrange(0, 72)), discharge, 1, dt.date(2024, 1, 1)))
+        next_id += 1
+        for offset in rnd.sample([dt.timedelta(0), micro, -micro, window, window + micro, window - micro,
+                                  dt.timedelta(minutes=rnd.randrange(1, 60 * hours))], 3):
+            visit = (next_id, patient if rnd.random() < 0.9 else rnd.choice([1, 2, 3]),
+                     rnd.choice([1, 2, 3, None]), rnd.choice(["ER", "Outpatient", "Inpatient"]),
+                     discharge + offset, None, 1, dt.date(2024, 1, 1))
+            rows.append(visit)
+            next_id += 1
+            if rnd.random() < 0.1:
+                rows.append(visit)  # a repeated row
+    return rows
+
+
+@pytest.mark.parametrize("seed,hours", [(1, 720), (2, 720), (3, 5), (4, 1), (5, 30)])
+def test_readmission_pairs_match_brute_force(spark, seed, hours):
+    from wardstar.plans.normalized import readmission_pairs
+
+    rows = _pair_rows(seed, hours)
+    specialty_of_provider = {1: 1, 2: 2}  # provider 3 names a specialty not in the table
+    providers = spark.createDataFrame([(1, "a", "b", "MD", 1, 1, None), (2, "c", "d", "MD", 2, 1, None),
+                                       (3, "e", "f", "MD", 9, 1, None)], SOURCE_SCHEMAS["providers"])
+    specialties = spark.createDataFrame([(1, "Cardiology", "C"), (2, "Neurology", "N")],
+                                        SOURCE_SCHEMAS["specialties"])
+    window = dt.timedelta(hours=hours)
+    expected = set()
+    for s in rows:
+        if s[3] != "Inpatient" or s[1] is None or s[5] is None:
+            continue
+        for v in rows:
+            if v[1] == s[1] and v[4] is not None and v[2] in specialty_of_provider and s[5] < v[4] <= s[5] + window:
+                expected.add((s[0], specialty_of_provider[v[2]]))
+    assert expected
+    got = readmission_pairs(encounters_df(spark, rows), providers, specialties, hours).collect()
+    assert len(got) == len(set(got))
+    assert {(r["encounter_id"], r["specialty_id"]) for r in got} == expected

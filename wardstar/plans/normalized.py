@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.asof import nearest_point
 from wardstar.functions.dates import year_month
 
 READMISSION_HOURS = 720
@@ -79,39 +78,66 @@ def code_pairs_normalized(
     )
 
 
+def _window_bucket(ts: str, length_micros: int) -> F.Column:
+    """Index of the ``length_micros``-long time bucket holding the zone-less
+    timestamp ``ts``, in exact integer arithmetic and independent of the
+    session time zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col(ts))
+    return ((micros - F.pmod(micros, F.lit(length_micros))) / F.lit(length_micros)).cast("long")
+
+
 def readmission_pairs(
     encounters: DataFrame, providers: DataFrame, specialties: DataFrame,
     hours: int = READMISSION_HOURS,
 ) -> DataFrame:
-    """(stay, return-visit specialty id) for every inpatient stay followed by
-    a visit of that specialty within ``hours`` after discharge.
-
-    A stay qualifies for a specialty when the *first* visit of that specialty
-    after its discharge falls inside the window, so the lookup is a forward
-    as-of search per (patient, specialty) instead of a self-join that pairs
-    every stay with every later visit of a busy patient.
+    """Distinct (stay, return-visit specialty id) for every inpatient stay
+    followed by a visit of that specialty within ``hours`` after discharge.
+
+    Time is cut into buckets as long as the window, so the window
+    ``(discharge, discharge + hours]`` touches exactly two buckets: in the
+    discharge's own bucket any visit after the discharge qualifies, and in
+    the next one any visit up to the window's end. Visits are therefore
+    reduced (map-side) to their earliest and latest time per patient,
+    specialty and bucket, and each stay probes its two buckets with an
+    equi-join: no pairing of a stay with every visit of a busy patient, and
+    no window over a patient's whole history.
     """
+    if hours <= 0:
+        raise ValueError("the readmission window must be at least one hour")
+    length = hours * 3_600_000_000
     visits = with_provider_specialty(
         encounters.where(F.col("patient_id").isNotNull() & F.col("encounter_date").isNotNull())
         .select("patient_id", "provider_id", "encounter_date"),
         providers, specialties, name=False,
     )
+    spans = (
+        visits.withColumn("bucket", _window_bucket("encounter_date", length))
+        .groupBy("patient_id", "bucket", "specialty_id")
+        .agg(F.min("encounter_date").alias("first_visit"), F.max("encounter_date").alias("last_visit"))
+    )
     stays = encounters.where(
         (F.col("encounter_type") == F.lit("Inpatient"))
         & F.col("patient_id").isNotNull()
         & F.col("discharge_date").isNotNull()
     ).select("encounter_id", "patient_id", "discharge_date")
-    # Each stay is probed once per specialty its patient has visits with:
-    # at most the size of the fixed specialty table per stay.
-    patient_specialties = visits.select("patient_id", "specialty_id").distinct()
-    probes = stays.join(patient_specialties, "patient_id")
-    nxt = nearest_point(
-        probes, visits.select("patient_id", "specialty_id", "encounter_date"),
-        keys=["patient_id", "specialty_id"], probe_time="discharge_date",
-        point_time="encounter_date", out_col="next_visit", direction="forward", strict=True,
-    )
+    own = _window_bucket("discharge_date", length)
+    probes = stays.select(
+        "encounter_id", "patient_id", "discharge_date",
+        F.explode(F.array(
+            F.struct(own.alias("bucket"), F.lit(False).alias("is_next")),
+            F.struct((own + 1).alias("bucket"), F.lit(True).alias("is_next")),
+        )).alias("probe"),
+    ).select("encounter_id", "patient_id", "discharge_date", "probe.bucket", "probe.is_next")
     window_end = F.col("discharge_date") + F.make_dt_interval(F.lit(0), F.lit(hours))
-    return nxt.where(F.col("next_visit") <= window_end).select("encounter_id", "specialty_id")
+    hit = F.when(F.col("is_next"), F.col("first_visit") <= window_end).otherwise(
+        F.col("last_visit") > F.col("discharge_date")
+    )
+    return (
+        probes.join(spans, ["patient_id", "bucket"])
+        .where(hit)
+        .select("encounter_id", "specialty_id")
+        .distinct()
+    )
 
 
 def readmissions_normalized(
