@@ -31,8 +31,10 @@ BATCH = "batch_id"
 ATTEMPT = "attempt"
 BUCKET = "patient_bucket"
 # Fixed for the life of a state folder: rows written under one bucket count
-# must be looked up under the same count after every restart.
-PATIENT_BUCKETS = 256
+# must be looked up under the same count after every restart. Every batch
+# writes one folder per bucket, so the count trades per-batch file overhead
+# against how much of the history a batch touching few patients can skip.
+PATIENT_BUCKETS = 64
 
 
 def patient_bucket(col: str = "patient_id") -> F.Column:
@@ -45,13 +47,24 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Rows spread by patient bucket plus a small hash salt before a write
+    partitioned by bucket: each bucket folder gets a bounded number of files
+    (one on a small session) instead of one file from every task, and a hot
+    patient's bucket is still written by several tasks on a large cluster."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = max(1, partitions // 64)
+    salt = F.pmod(F.xxhash64(*[c for c in df.columns if c != BUCKET]), F.lit(spread))
+    return df.repartition(F.col(BUCKET), salt)
+
+
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int, by_patient: bool = False) -> None:
     """Write one attempt of one batch's rows of ``table`` into a new folder;
     with ``by_patient`` the rows are also partitioned by patient bucket."""
     attempt = _new_attempt()
     target = f"{table_path(root, table)}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
     if by_patient:
-        df.withColumn(BUCKET, patient_bucket()).write.partitionBy(BUCKET).parquet(target)
+        _by_bucket(df.withColumn(BUCKET, patient_bucket())).write.partitionBy(BUCKET).parquet(target)
     else:
         df.write.parquet(target)
 
@@ -173,7 +186,7 @@ def compact_state(
     folder = f"{snapshot_path(root, table)}/through={through}/{ATTEMPT}={attempt}"
     columns = schema.names + [BATCH]
     if by_patient:
-        rows.select(*columns, BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        _by_bucket(rows.select(*columns, BUCKET)).write.partitionBy(BUCKET).parquet(folder)
     else:
         rows.select(*columns).write.parquet(folder)
     spark.createDataFrame([(through, attempt)], _MARK).write.mode("append").parquet(marks_path(root, table))
