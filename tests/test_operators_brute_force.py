@@ -160,10 +160,7 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
         assert got == expected and keys == list(range(101, 101 + len(ids)))
 
 
-def test_connected_components_match_union_find(spark):
-    rnd = random.Random(11)
-    edges = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(45)] + [(5, 5), (7, None)]
-    vertices = list(range(70))
+def union_find(vertices, edges):
     parent = {v: v for v in vertices}
 
     def find(v):
@@ -175,14 +172,25 @@ def test_connected_components_match_union_find(spark):
         if a is not None and b is not None:
             ra, rb = find(a), find(b)
             parent[max(ra, rb)] = min(ra, rb)
-    groups = {}
-    for v in vertices:
-        groups.setdefault(find(v), []).append(v)
-    expected = {v: min(g) for g in groups.values() for v in g}
+    return {v: find(v) for v in vertices}
+
+
+def test_connected_components_match_union_find(spark):
+    # Hundreds of small random graphs side by side, plus a chain whose ids
+    # rise and fall along it and a long path.
+    rnd = random.Random(11)
+    edges = [(5, 5), (7, None), (1, 4), (4, 5), (5, 6), (6, 3)]
+    edges += [(100 + i, 101 + i) for i in range(150)]
+    vertices = list(range(10)) + list(range(100, 251))
+    for g in range(800):
+        base = 1000 + 10 * g
+        vertices += range(base, base + 8)
+        edges += [(base + rnd.randrange(8), base + rnd.randrange(8)) for _ in range(rnd.randrange(3, 9))]
     vdf = spark.createDataFrame([(v,) for v in vertices], "id long")
     edf = spark.createDataFrame(edges, "src long, dst long")
-    got = {r["id"]: r["component"] for r in connected_components(vdf, edf).collect()}
-    assert got == expected
+    got = connected_components(vdf, edf).collect()
+    assert len(got) == len(vertices)
+    assert {r["id"]: r["component"] for r in got} == union_find(vertices, edges)
 
 
 def test_daily_census_matches_day_by_day_count(spark):

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from wardstar.session import checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _prepare_checkpoints(df: DataFrame) -> None:
     sc = df.sparkSession.sparkContext
@@ -51,15 +49,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return members.unionByName(centers).distinct()
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, vertex_col: str = "id", max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def _is_settled(edges: DataFrame) -> bool:
+    """True when the edges are stars: no vertex points to two others, and no
+    edge points to a vertex that itself points further."""
+    split = edges.groupBy("u").count().where(F.col("count") > 1).select("u")
+    chained = edges.select("v").join(edges.select(F.col("u").alias("v")), "v", "left_semi")
+    return split.unionByName(chained.select(F.col("v").alias("u"))).isEmpty()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex_col: str = "id") -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     ``vertices`` has a non-null integer ``vertex_col``; ``edges`` has columns
     ``src`` and ``dst`` (undirected, self-loops and repeats allowed). Returns
-    ``(vertex_col, component)``. Converges when every component is a star
-    around its smallest member; the loop checks that with one count per round.
+    one row ``(vertex_col, component)`` per distinct vertex. The rounds go on
+    until every component is a star around its smallest member.
     """
     _prepare_checkpoints(vertices)
     current = (
@@ -69,15 +73,8 @@ def connected_components(
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        # Stars: no edge points to a vertex that itself points further down.
-        chained = nxt.alias("a").join(nxt.alias("b"), F.col("a.v") == F.col("b.u"), "left_semi")
-        current = nxt
-        if chained.isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    while not _is_settled(current):
+        current = _small_star(_large_star(current)).checkpoint()
 
     labels = current.select(F.col("u").alias(vertex_col), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias(vertex_col), F.col("v").alias("component")).distinct()
