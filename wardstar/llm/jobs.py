@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm import decontaminate
+from wardstar.llm import decontaminate, line_runs, mixing, passages, simhash
 from wardstar.llm.tables import read_table
 
 
@@ -25,3 +25,30 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("found.n_hit") > 0).alias("contaminated"),
         )
     )
+
+
+def without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text after later copies of repeated line runs are deleted."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_runs.remove_repeated_runs(docs, removed_col="n_removed_lines")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words each document gives to a mix of all sources at weights 1, 2, 3 in turn."""
+    sized = read_table(spark, folder, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")
+    )
+    return mixing.with_copies(sized).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of each document."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that repeat an earlier document's line, with their offsets and the kept copy."""
+    return passages.repeated_lines(read_table(spark, folder, "documents")).drop("text_hash")
