@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm import decontaminate, line_runs, mixing, passages, simhash
+from wardstar.llm import decontaminate, line_runs, merkle, mixing, passages, quality, simhash, toxicity
 from wardstar.llm.tables import read_table
 
 
@@ -52,3 +52,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that repeat an earlier document's line, with their offsets and the kept copy."""
     return passages.repeated_lines(read_table(spark, folder, "documents")).drop("text_hash")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document from the rule ensemble."""
+    return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document from the clause grammar."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, of an edited version, and how near they are."""
+    return merkle.edit_report(read_table(spark, folder, "documents"))
