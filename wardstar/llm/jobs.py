@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm import decontaminate, line_runs, merkle, mixing, passages, quality, simhash, toxicity
+from wardstar.llm import brown, decontaminate, line_runs, merkle, mixing, passages, quality, simhash, toxicity
 from wardstar.llm.tables import read_table
 
 
@@ -67,3 +67,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document, of an edited version, and how near they are."""
     return merkle.edit_report(read_table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under word classes learnt from the corpus."""
+    return brown.score_texts(read_table(spark, folder, "documents"))
