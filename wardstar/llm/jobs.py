@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm import brown, decontaminate, line_runs, merkle, mixing, passages, quality, simhash, toxicity
+from wardstar.llm import brown, decontaminate, extract, line_runs, merkle, mixing, passages, quality, simhash, toxicity
 from wardstar.llm.tables import read_table
 
 
@@ -72,3 +72,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document under word classes learnt from the corpus."""
     return brown.score_texts(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract.extract_pages(read_table(spark, folder, "pages"))
