@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm.labelled import fold
@@ -79,16 +79,25 @@ class Units:
         return self.endings.get(word[-_ENDING_BYTES:], self.other) if unit is None else unit
 
 
+def _most_frequent(counts: DataFrame, most: int) -> Column:
+    """Condition that holds for at most ``most`` rows of the largest ``n``; equal
+    counts are in or out together. Only the different counts are ordered."""
+    so_far = F.sum("rows").over(Window.orderBy(F.desc("n")))
+    sizes = counts.groupBy("n").agg(F.count("*").alias("rows")).withColumn("so_far", so_far)
+    least = sizes.where(F.col("so_far") <= most).agg(F.min("n")).first()[0]
+    return F.col("n") >= least if least is not None else F.lit(False)
+
+
 def choose_units(vocabulary: DataFrame, head_words: int = HEAD_WORDS, endings: int = ENDINGS) -> tuple[Units, DataFrame]:
     """The units, and the ``word, n`` rows of all words without one of their own."""
-    head = vocabulary.orderBy(F.desc("n"), "word").limit(head_words).collect()
+    head = vocabulary.where(_most_frequent(vocabulary, head_words) | (F.length("word") == 0)).collect()
     known = vocabulary.sparkSession.createDataFrame([(r["word"],) for r in head], "word binary")
     tail = vocabulary.join(F.broadcast(known), "word", "left_anti")  # at most head_words short rows
     ending = F.when(F.length("word") <= _ENDING_BYTES, F.col("word")).otherwise(
         F.substring("word", -_ENDING_BYTES, _ENDING_BYTES)
     )
     by_ending = tail.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-    common = by_ending.orderBy(F.desc("n"), "ending").limit(endings).collect()
+    common = by_ending.where(_most_frequent(by_ending, endings)).collect()
     left = tail.agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).first()
     rest = ((left["n"] or 0) - sum(r["n"] for r in common), left["kinds"] - sum(r["kinds"] for r in common))
     rows = [(r["n"], 0, 0, bytes(r["word"])) for r in head] + [(r["n"], r["kinds"], 1, bytes(r["ending"])) for r in common]
