@@ -31,6 +31,7 @@ STEPS, BATCH, HIDDEN = 250, 16, 16
 _PATH_DIMS, _WORD_DIMS = 96, 24
 _DIMS = _PATH_DIMS + _WORD_DIMS + 3
 _TOGETHER = 256
+_PARTS = 1_000_000_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -315,9 +316,11 @@ class PageSampler:
 
 
 def train_labeller(pages: DataFrame, html_col: str = "html", max_pages: int = TRAINING_PAGES) -> BlockLabeller:
-    """A labeller fitted on ``max_pages`` pages with the smallest hashes."""
-    chosen = pages.select(F.col(html_col).alias("html")).where("html is not null").orderBy(F.xxhash64("html"), "html")
-    sample = [blocks_of(r["html"]) for r in chosen.limit(max_pages).collect()]
+    """A labeller fitted on about ``max_pages`` pages, chosen by a hash of their text."""
+    known = pages.select(F.col(html_col).alias("html")).where("html is not null")
+    share = min(1.0, max_pages / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("html"), F.lit(_PARTS)) < int(share * _PARTS)).dropDuplicates(["html"])
+    sample = [blocks_of(h) for h in sorted(r["html"] for r in chosen.collect())]
     labeller = BlockLabeller()
     labeller.fit(PageSampler(sample).batch)
     return labeller

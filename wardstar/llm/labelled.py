@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that a classifier is fitted on; more do not change it much.
 MAX_TRAINING_ROWS = 20_000
-_PARTS = 1_000_000
+_PARTS = 1_000_000_000
 
 
 def fold(doc_id: Column, folds: int = 4) -> Column:
