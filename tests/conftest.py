@@ -70,17 +70,19 @@ def rows_of(df) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
-def sql_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def sql_rows(folder: str, sql: str, fact: str | None = None) -> tuple[list[str], list[tuple]]:
     con = duck(folder)
+    if fact:
+        con.execute(f"CREATE VIEW fact_encounters AS SELECT * FROM read_parquet('{fact}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=_sort_key)
     return cols, rows
 
 
-def assert_same(df, folder: str, sql: str):
+def assert_same(df, folder: str, sql: str, fact: str | None = None):
     """The DataFrame equals the SQL result as a multiset, columns in order."""
-    cols, expected = sql_rows(folder, sql)
+    cols, expected = sql_rows(folder, sql, fact)
     assert df.columns == cols
     actual = rows_of(df)
     assert len(actual) == len(expected)

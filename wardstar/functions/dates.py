@@ -58,18 +58,14 @@ def calendar_days(start: Column, end: Column) -> Column:
 
 def completed_years(born: Column, as_of) -> Column:
     """Whole years from ``born`` to ``as_of``; a year completes on the same
-    month and day. Truncates toward zero, so a birth after ``as_of`` gives a
-    negative age. Null when ``born`` is null.
+    month and day. Negative for any birth after ``as_of``. Null when ``born``
+    is null.
     """
     on = as_column(as_of)
     years = F.year(on) - F.year(born)
     on_md = F.month(on) * 100 + F.dayofmonth(on)
     born_md = F.month(born) * 100 + F.dayofmonth(born)
-    adjust = (
-        F.when((years > 0) & (on_md < born_md), F.lit(-1))
-        .when((years < 0) & (on_md > born_md), F.lit(1))
-        .otherwise(F.lit(0))
-    )
+    adjust = F.when(on_md < born_md, F.lit(-1)).otherwise(F.lit(0))
     return (years + adjust).cast("int")
 
 

@@ -101,10 +101,7 @@ WITH aged AS (
   SELECT *,
          CAST(CASE WHEN date_of_birth IS NULL THEN NULL ELSE
            (2023 - year(date_of_birth))
-           + CASE WHEN 2023 - year(date_of_birth) > 0
-                   AND 101 < month(date_of_birth) * 100 + day(date_of_birth) THEN -1
-                  WHEN 2023 - year(date_of_birth) < 0
-                   AND 101 > month(date_of_birth) * 100 + day(date_of_birth) THEN 1
+           + CASE WHEN 101 < month(date_of_birth) * 100 + day(date_of_birth) THEN -1
                   ELSE 0 END
          END AS INTEGER) AS age
   FROM patients

@@ -103,6 +103,13 @@ def readmission_episodes(encounters: DataFrame, days: int = READMISSION_WINDOW_D
     same_discharge = stays.groupBy("patient_id", "discharge_date").agg(
         F.min("encounter_id").alias("rep")
     )
+    # Stays with one discharge instant belong together only if a readmission refers to it.
+    referred = (
+        stays.where(F.col("is_readmission"))
+        .select("patient_id", F.col("previous_discharge_date").alias("discharge_date"))
+        .distinct()
+    )
+    same_discharge = same_discharge.join(referred, ["patient_id", "discharge_date"], "left_semi")
     to_rep = stays.join(same_discharge, ["patient_id", "discharge_date"]).select(
         F.col("encounter_id").alias("src"), F.col("rep").alias("dst")
     )

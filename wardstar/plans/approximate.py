@@ -21,41 +21,29 @@ from wardstar.functions.dates import calendar_days, year_month
 from wardstar.plans.normalized import code_pairs_normalized, with_provider_specialty
 from wardstar.plans.star import completed_stay_facts
 
-HLL_RSD = 0.01
-EXACT_BELOW = 1000
+#: Sketches hold 2^13 values: exact up to there, about 1.1% off beyond.
+SKETCH_SIZE = 13
 QUANTILE_ACCURACY = 10000
 
 
 def approx_unique_patients_monthly(
     encounters: DataFrame, providers: DataFrame, specialties: DataFrame,
-    rsd: float = HLL_RSD, exact_below: int = EXACT_BELOW,
+    sketch_size: int = SKETCH_SIZE,
 ) -> DataFrame:
-    """Encounters (exact) and distinct patients (HyperLogLog++, exact for
-    small groups) per admission month, provider specialty and type."""
+    """Encounters (exact) and distinct patients (theta sketch, exact while a
+    group fits in it) per admission month, provider specialty and type."""
     keys = ["encounter_month", "specialty_name", "encounter_type"]
     enc = with_provider_specialty(
         encounters.select("provider_id", "patient_id", "encounter_type",
                           year_month(F.col("encounter_date")).alias("encounter_month")),
         providers, specialties,
     )
-    sketch = enc.groupBy(*keys).agg(
+    return enc.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_encounters"),
-        F.approx_count_distinct("patient_id", rsd).alias("approx_unique_patients"),
+        F.coalesce(
+            F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", sketch_size)), F.lit(0)
+        ).cast("long").alias("approx_unique_patients"),
     )
-    # Groups are bounded by months x specialties x types, so the list of
-    # small groups is small and broadcast.
-    small = sketch.where(F.col("approx_unique_patients") < exact_below).select(*keys)
-    exact = (
-        enc.join(F.broadcast(small), [enc[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("patient_id").alias("exact_unique"))
-    )
-    joined = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        *[sketch[k] for k in keys], sketch["total_encounters"],
-        F.coalesce(exact["exact_unique"], sketch["approx_unique_patients"]).cast("long").alias(
-            "approx_unique_patients"),
-    )
-    return joined
 
 
 def approx_top_code_pairs(

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import as_column, completed_years, year_month
-from wardstar.operators.readmission import readmission_flag, previous_discharge
+from wardstar.operators.readmission import completed_stays, readmission_flag
 from wardstar.plans.normalized import with_provider_specialty
 
 TRAIN_BEFORE = "2024-07-01"
@@ -80,12 +80,12 @@ def _daily_history(encounters: DataFrame, billing: DataFrame) -> DataFrame:
 
 
 def readmission_features(src: dict[str, DataFrame]) -> DataFrame:
-    """One row per completed stay (with patient and admission): label,
-    admission-time features and the admission timestamp."""
+    """One row per completed stay: label, admission-time features and the
+    admission timestamp. A stay without a patient or admission time has no
+    history."""
     enc = src["encounters"]
-    stays = previous_discharge(enc).select("encounter_id").join(
-        enc.select("encounter_id", "patient_id", "provider_id", "department_id", "encounter_date"),
-        "encounter_id",
+    stays = completed_stays(enc).select(
+        "encounter_id", "patient_id", "provider_id", "department_id", "encounter_date"
     )
     labels = readmission_flag(enc)
     history = _daily_history(enc, src["billing"])
@@ -111,7 +111,7 @@ def readmission_features(src: dict[str, DataFrame]) -> DataFrame:
                 "claims_allowed_365", "prior_visits_total")],
             F.coalesce(F.col("day") - F.col("previous_visit_day"), F.lit(9999)).cast("double")
             .alias("days_since_admission"),
-            F.month("encounter_date").cast("double").alias("admission_month"),
+            F.coalesce(F.month("encounter_date"), F.lit(0)).cast("double").alias("admission_month"),
             F.coalesce(F.col("specialty_name"), F.lit("unknown")).alias("specialty_name"),
             F.coalesce(F.col("department_id").cast("string"), F.lit("unknown")).alias("department"),
         )
@@ -122,7 +122,8 @@ def readmission_features(src: dict[str, DataFrame]) -> DataFrame:
 def readmission_risk_model(src: dict[str, DataFrame], train_before=TRAIN_BEFORE, seed: int = SEED) -> DataFrame:
     """Risk in [0, 1] for every completed stay, and whether it was trained on."""
     data = readmission_features(src).withColumn(
-        "is_training", F.col("encounter_date") < as_column(train_before).cast("timestamp_ntz")
+        "is_training",
+        F.coalesce(F.col("encounter_date") < as_column(train_before).cast("timestamp_ntz"), F.lit(False)),
     )
     stages = [
         StringIndexer(inputCol="specialty_name", outputCol="specialty_ix", handleInvalid="keep",

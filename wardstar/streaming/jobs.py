@@ -67,7 +67,7 @@ _BILLING_PART = T.StructType([
 
 def start_billing_stream_rollup(
     spark: SparkSession, landing: str, encounters: DataFrame, state_root: str, checkpoint: str,
-    trigger: dict | None = None, files_per_batch: int | None = 1,
+    trigger: dict | None = None, files_per_batch: int | None = None,
 ):
     """Keep per-encounter billing totals as claims arrive. Claims of
     unknown or null encounters go to the ``unmatched_claims`` table."""
@@ -137,7 +137,7 @@ _COUNT_PART = T.StructType([
 
 def start_encounter_stream_monthly_counts(
     spark: SparkSession, landing: str, providers: DataFrame, specialties: DataFrame,
-    state_root: str, checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = 1,
+    state_root: str, checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None,
 ):
     """Keep monthly encounter and distinct-patient counts per specialty and
     type. Late rows count in their admission month; none are dropped."""
@@ -188,7 +188,7 @@ _ALERT = T.StructType([
 
 def start_readmission_stream_alerts(
     spark: SparkSession, landing: str, state_root: str, checkpoint: str,
-    trigger: dict | None = None, files_per_batch: int | None = 1,
+    trigger: dict | None = None, files_per_batch: int | None = None,
 ):
     """Raise, and withdraw, 30-day readmission alerts as stays arrive.
 
@@ -238,7 +238,7 @@ _TYPE_SCHEMA = T.StructType([
 
 def start_encounter_stream_fact_upsert(
     spark: SparkSession, landing: str, src: dict[str, DataFrame], dims: dict[str, DataFrame],
-    state_root: str, checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = 1,
+    state_root: str, checkpoint: str, trigger: dict | None = None, files_per_batch: int | None = None,
 ):
     """Maintain the encounter fact as encounters arrive.
 
@@ -304,7 +304,7 @@ _KEYMAP = T.StructType([T.StructField("change_id", T.LongType()), T.StructField(
 
 def start_patient_update_stream_scd2(
     spark: SparkSession, landing: str, dim_patient: DataFrame, state_root: str, checkpoint: str,
-    trigger: dict | None = None, files_per_batch: int | None = 1,
+    trigger: dict | None = None, files_per_batch: int | None = None,
 ):
     """Apply the patient change feed to the versioned patient dimension as
     it arrives, in change id order even when rows come late or twice.
