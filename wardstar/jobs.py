@@ -220,16 +220,15 @@ def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
     return check(fact, dims["dim_patient"], src["encounters"])
 
 
-def error_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The error-log rows a full load of ``folder`` appends (not written)."""
-    from pyspark.sql import functions as F
-
-    from wardstar.operators import quality
-    from wardstar.plans.loads import FULL_LOAD_JOB, load_findings
+def error_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The error log of the warehouse at ``root`` after a full load of
+    ``folder`` into it (a fresh warehouse when no root is given)."""
+    from wardstar.session import scratch_path
+    from wardstar.sources.publish import read_error_log
 
-    src = _src(spark, folder, *FACT_SOURCES)
-    wh = build_star(spark, src)
-    return quality.error_log_rows(load_findings(src, wh), FULL_LOAD_JOB, F.localtimestamp())
+    target = root or scratch_path(spark, "warehouse")
+    warehouse_full_load(spark, folder, target)
+    return read_error_log(spark, target)
 
 
 def star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,13 +332,16 @@ def reference_dimension_refresh(spark: SparkSession, folder: str, root: str | No
     (so nothing changes). Returns per dimension the rows after the refresh
     and how many were inserted, updated or left unchanged.
     """
-    from wardstar.plans.refresh import refresh_reference_dimensions, reference_refresh_summary
+    from wardstar.plans.refresh import (
+        REFERENCE_DIMENSIONS,
+        reference_refresh_summary,
+        refresh_reference_dimensions,
+    )
     from wardstar.sources import publish
 
     s = _src(spark, folder, "specialties", "departments", "diagnoses", "procedures", "encounters")
     if root:
-        names = ("dim_specialty", "dim_department", "dim_diagnosis", "dim_procedure", "dim_encounter_type")
-        current = {n: publish.read_published(spark, root, n) for n in names}
+        current = {n: publish.read_published(spark, root, n) for n in REFERENCE_DIMENSIONS}
     else:
         current = {
             "dim_specialty": dim.dim_specialty(s["specialties"]),
@@ -352,9 +354,74 @@ def reference_dimension_refresh(spark: SparkSession, folder: str, root: str | No
     return reference_refresh_summary(current, refreshed)
 
 
+def scd2_end_of_life(spark: SparkSession, folder: str) -> DataFrame:
+    """Every patient and provider version after replaying changes and
+    retirements. Both dimensions are written in full to a new folder under the
+    checkpoint folder; returned are the validity dates of their versions."""
+    from pyspark.sql import functions as F
+
+    from wardstar.operators.lifecycle import patient_lifecycle, provider_lifecycle
+    from wardstar.session import scratch_path
+
+    s = _src(spark, folder, "patients", "patient_updates", "patient_retirements", "providers",
+             "provider_updates", "provider_retirements", "specialties", "departments")
+    versions = {
+        "patient": patient_lifecycle(
+            dim.dim_patient(s["patients"], AS_OF), s["patient_updates"], s["patient_retirements"]),
+        "provider": provider_lifecycle(
+            dim.dim_provider(s["providers"], s["specialties"], s["departments"], AS_OF),
+            s["provider_updates"], s["provider_retirements"], s["specialties"], s["departments"]),
+    }
+    root = scratch_path(spark, "lifecycle")
+    spans = []
+    for entity, df in versions.items():
+        df.write.parquet(f"{root}/dim_{entity}")
+        spans.append(spark.read.parquet(f"{root}/dim_{entity}").select(
+            F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id"),
+            "effective_start_date", "effective_end_date", "is_current"))
+    return spans[0].unionByName(spans[1])
+
+
+def claim_feed_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Billing totals of every fact row after the claim feed of ``folder`` was
+    applied to the warehouse at ``root`` (loaded afresh when not given)."""
+    from wardstar.plans.refresh import claim_feed_refresh as refresh
+    from wardstar.session import scratch_path
+
+    target = root or scratch_path(spark, "warehouse")
+    if root is None:
+        warehouse_full_load(spark, folder, target)
+    s = _src(spark, folder, "billing", "claim_updates")
+    return refresh(spark, s["billing"], s["claim_updates"], target).select(
+        "encounter_id", "total_claim_amount", "total_allowed_amount", "billing_count", "last_updated")
+
+
 # Reports --------------------------------------------------------------------
 
 
+def merged_patient_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Readmissions per person, following merged patient records."""
+    from wardstar.operators.lifecycle import merged_patient_readmissions as report
+
+    s = _src(spark, folder, "encounters", "patient_retirements")
+    return report(s["encounters"], s["patient_retirements"])
+
+
+def provider_version_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily census per department, split by provider version at admission."""
+    from wardstar.plans.reports import provider_version_census as report
+
+    return report(_src(spark, folder, "encounters")["encounters"], _provider_versions(spark, folder))
+
+
+def readmission_episode_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Allowed amounts of first stays and of the readmissions after them."""
+    from wardstar.plans.reports import readmission_episode_cost as report
+
+    s = _src(spark, folder, "encounters", "billing")
+    return report(s["encounters"], s["billing"], _provider_versions(spark, folder))
+
+
 def readmission_rate_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
     from wardstar.plans.reports import readmission_rate_by_age_group as report
 

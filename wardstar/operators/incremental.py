@@ -321,6 +321,12 @@ def late_billing_refresh(
         .select("encounter_id")
         .distinct()
     )
+    return rebill(prior_fact, billing, touched, run_ts)
+
+
+def rebill(prior_fact: DataFrame, billing: DataFrame, touched: DataFrame, run_ts: Column) -> DataFrame:
+    """The fact with the billing measures of the ``touched`` encounters (one
+    row per id) recomputed from all their claims; other rows stay as they are."""
     totals = billing.join(touched, "encounter_id", "left_semi")
     fresh = (
         touched.join(billing_totals(totals), "encounter_id", "left")
@@ -341,6 +347,35 @@ def late_billing_refresh(
     return joined.select(*out)
 
 
+def apply_claim_updates(claims: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply corrected, new and voided claims in change id order.
+
+    Both ``claims`` and the result carry ``is_void``: a voided claim stays as a
+    marked row, so that a later run knows it was withdrawn. The last change
+    of a claim decides all its values, nulls included, whatever its dates; so
+    applying the same feed again changes nothing.
+    """
+    values = [c for c in claims.columns if c != "billing_id"]
+    last = (
+        updates.groupBy("billing_id")
+        .agg(F.max_by(F.struct(*values), "change_id").alias("v"))
+        .select("billing_id", *[F.col(f"v.{c}").alias(c) for c in values])
+    )
+    return claims.join(last.select("billing_id"), "billing_id", "left_anti").unionByName(last)
+
+
+def rebilled_encounters(before: DataFrame, after: DataFrame, updates: DataFrame) -> DataFrame:
+    """Encounters that a changed claim belonged to before or belongs to now."""
+    changed = updates.select("billing_id").distinct()
+    return (
+        before.select("billing_id", "encounter_id")
+        .unionByName(after.select("billing_id", "encounter_id"))
+        .join(changed, "billing_id", "left_semi")
+        .where(F.col("encounter_id").isNotNull())
+        .select("encounter_id").distinct()
+    )
+
+
 def keyed_delta(
     delta: DataFrame,
     patients_dim: DataFrame,
@@ -395,8 +430,13 @@ def fact_upsert(
     """
     encounters = src["encounters"]
     delta = changed_encounters(encounters, since)
-    dx, px = link_counts(src["encounter_diagnoses"], src["encounter_procedures"])
-    bill = billing_totals(src["billing"])
+    # Only the delta's own links and claims are counted, however many there are in all.
+    ids = delta.select("encounter_id")
+    dx, px = link_counts(
+        src["encounter_diagnoses"].join(ids, "encounter_id", "left_semi"),
+        src["encounter_procedures"].join(ids, "encounter_id", "left_semi"),
+    )
+    bill = billing_totals(src["billing"].join(ids, "encounter_id", "left_semi"))
 
     existing_ids = prior_fact.select("encounter_id")
     new_keyed = keyed_delta(delta.join(existing_ids, "encounter_id", "left_anti"), patients_dim,

@@ -18,16 +18,17 @@ from wardstar.functions.dates import year_month
 from wardstar.functions.keys import assign_surrogate_keys
 from wardstar.operators.facts import billing_totals, dimension_key_lookup
 from wardstar.schemas import (
+    CRITICAL,
+    ERROR,
     ERROR_LOG_SCHEMA,
     FOREIGN_KEYS,
     LENGTH_LIMITS,
     MONEY_TOTAL,
     PRIMARY_KEYS,
     UNIQUE_COLUMNS,
+    WARNING,
 )
 
-CRITICAL, ERROR, WARNING = "CRITICAL", "ERROR", "WARNING"
-
 
 def _audit_row(table: str, column: str, rule: str, violations: Column) -> list[Column]:
     return [
@@ -149,33 +150,36 @@ def missing_data_triage(src: dict[str, DataFrame]) -> DataFrame:
 
 
 def findings(
-    triage: DataFrame, fact: DataFrame, dim_patient: DataFrame, encounters: DataFrame
+    encounters: DataFrame, fact: DataFrame, dim_patient: DataFrame, malformed: DataFrame | None = None
 ) -> DataFrame:
-    """All findings of a full load as (source_table, record id, message,
-    severity, rule order)."""
+    """All findings of a load or refresh, as (source_table, source_record_id,
+    error_message, error_severity) with ``position`` and ``rule_order`` to
+    number them by.
+
+    An encounter counts as skipped when the fact that was written lacks it.
+    ``malformed`` holds the extract lines that were set aside, as
+    ``sources.csv_ingest`` returns them.
+    """
 
     def tag(df, table, message, severity, order):
         return df.select(
             F.lit(table).alias("source_table"),
             F.col("encounter_id").alias("source_record_id"),
-            F.lit(message).alias("error_message"),
+            (message if isinstance(message, Column) else F.lit(message)).alias("error_message"),
             F.lit(severity).alias("error_severity"),
+            F.col("encounter_id").alias("position"),
             F.lit(order).alias("rule_order"),
         )
 
-    dropped = triage.where(F.col("disposition") != "loaded")
-    dropped = dropped.select(
-        F.lit("encounters").alias("source_table"),
-        F.col("encounter_id").alias("source_record_id"),
-        F.when(F.col("disposition") == "skipped_unknown_patient",
-               F.lit("encounter skipped: unknown or missing patient"))
-        .otherwise(F.lit("encounter skipped: missing provider, specialty, department, type or date"))
-        .alias("error_message"),
-        F.lit(ERROR).alias("error_severity"),
-        F.lit(0).alias("rule_order"),
+    known = dim_patient.select("patient_id", F.lit(True).alias("known")).distinct()
+    skipped = encounters.join(fact.select("encounter_id"), "encounter_id", "left_anti").join(
+        known, "patient_id", "left"
     )
+    reason = F.when(
+        F.col("known"), F.lit("encounter skipped: missing provider, specialty, department, type or date")
+    ).otherwise(F.lit("encounter skipped: unknown or missing patient"))
     parts = [
-        dropped,
+        tag(skipped, "encounters", reason, ERROR, 0),
         tag(orphan_facts(fact, dim_patient, encounters), "fact_encounters",
             "patient key has no patient dimension row", CRITICAL, 1),
         tag(negative_amounts(fact), "fact_encounters", "negative total allowed amount", WARNING, 2),
@@ -184,6 +188,17 @@ def findings(
         tag(fact.where(F.col("billing_count") == 0), "fact_encounters",
             "loaded without any claim; amounts set to 0.00", WARNING, 4),
     ]
+    if malformed is not None:
+        parts.append(malformed.select(
+            F.col("table_name").alias("source_table"),
+            F.lit(None).cast("long").alias("source_record_id"),
+            F.concat(F.lit("extract line set aside: "), F.col("reason"), F.lit(" at "),
+                     F.col("source_file"), F.lit(":"), F.col("line_number").cast("string"))
+            .alias("error_message"),
+            F.lit(ERROR).alias("error_severity"),
+            F.col("line_number").cast("long").alias("position"),
+            F.lit(5).alias("rule_order"),
+        ))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -192,11 +207,10 @@ def error_log_rows(
 ) -> DataFrame:
     """Shape findings as error-log rows with ids above ``offset``, the
     largest id already in the log, so appending them never changes earlier
-    rows. ``bounds_from`` (a table with a ``source_record_id`` column, such
-    as the encounter ids) spares computing the findings twice for the id
-    ranges."""
+    rows. ``bounds_from`` (a table with a ``position`` column, such as the
+    encounter ids) spares computing the findings twice for the id ranges."""
     keyed = assign_surrogate_keys(
-        found, ["source_record_id", "rule_order", "source_table"], "error_id", offset=offset,
+        found, ["position", "rule_order", "source_table", "error_message"], "error_id", offset=offset,
         bounds_from=bounds_from,
     )
     return keyed.select(
@@ -207,6 +221,28 @@ def error_log_rows(
     ).select(*[F.col(f.name).cast(f.dataType) for f in ERROR_LOG_SCHEMA.fields])
 
 
+def load_outcome(
+    encounters: DataFrame, fact: DataFrame, diagnoses: DataFrame, procedures: DataFrame, log: DataFrame
+) -> DataFrame:
+    """What became of every source encounter: its rows in the fact and in both
+    bridges, and its findings in the error log by severity (0 where none)."""
+    def rows(df, name):
+        return df.groupBy("encounter_id").agg(F.count(F.lit(1)).alias(name))
+
+    findings_of = (
+        log.where(F.col("source_record_id").isNotNull())
+        .groupBy(F.col("source_record_id").alias("encounter_id"))
+        .agg(
+            F.count_if(F.col("error_severity") == ERROR).alias("error_findings"),
+            F.count_if(F.col("error_severity") == WARNING).alias("warning_findings"),
+        )
+    )
+    parts = [rows(fact, "fact_rows"), rows(diagnoses, "diagnosis_links"), rows(procedures, "procedure_links"),
+             findings_of]
+    joined = reduce(lambda a, b: a.join(b, "encounter_id", "left"), parts, encounters.select("encounter_id"))
+    return joined.na.fill(0)
+
+
 def scd2_integrity_audit(versions: DataFrame, key: str = "patient_id") -> DataFrame:
     """Problems of a versioned dimension, one row per (key, problem):
     ``current_count`` (not exactly one current row), ``current_closed``,

@@ -5,13 +5,13 @@ Order of work:
 1. the eight dimensions are written into a fresh run folder;
 2. the fact is built from the *written* dimensions (their keys are read back,
    so the plan does not recompute them) and stored by admission year and month;
-3. the bridges are built from the written fact;
-4. the orphan check runs; any orphan fails the load before anything is
-   published, and the findings are logged as CRITICAL;
-5. every other finding is appended to the error log and the run is published.
+3. the findings are logged under the run; an orphan patient key fails the load
+   here, before any bridge is built;
+4. the bridges are built from the written fact;
+5. the run is published, which also makes its findings readable.
 
-A rerun on the same input writes a new run folder with the same rows and
-publishes it in place of the old one.
+A stopped load leaves nothing readable. Running it again writes a new run
+folder with the same rows and publishes it in place of the old one.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from wardstar.plans.warehouse import (
     DIMENSION_TABLES,
     build_dimensions,
 )
-from wardstar.schemas import ERROR_LOG_SCHEMA, FACT_COLUMNS
+from wardstar.schemas import FACT_COLUMNS, NORMALIZED_TABLES
 from wardstar.sources import publish
+from wardstar.sources.csv_ingest import stage_extracts
 
 FULL_LOAD_JOB = "warehouse_full_load"
 
@@ -38,7 +39,36 @@ class LoadFailed(RuntimeError):
     """Raised when a load's blocking check fails; nothing was published."""
 
 
-def write_star(
+def check_and_log(
+    spark: SparkSession,
+    root: str,
+    run_id: str,
+    encounters: DataFrame,
+    fact: DataFrame,
+    dim_patient: DataFrame,
+    job_name: str,
+    malformed: DataFrame | None = None,
+) -> None:
+    """Log the findings on a written fact under its run.
+
+    Raises :class:`LoadFailed` when a fact row's patient key has no patient
+    dimension row.
+    """
+    found = quality.findings(encounters, fact, dim_patient, malformed)
+    positions = encounters.select(F.col("encounter_id").alias("position"))
+    if malformed is not None:
+        positions = positions.unionByName(malformed.select(F.col("line_number").cast("long").alias("position")))
+    rows = quality.error_log_rows(
+        found, job_name, F.lit(publish.run_timestamp(run_id)), publish.last_error_id(spark, root),
+        bounds_from=positions,
+    )
+    publish.append_error_log(rows, root, run_id)
+    orphans = fact.join(dim_patient.select("patient_key"), "patient_key", "left_anti")
+    if not orphans.isEmpty():
+        raise LoadFailed(f"run {run_id}: fact rows reference unknown patient keys; not published")
+
+
+def load_fact(
     spark: SparkSession,
     src: dict[str, DataFrame],
     root: str,
@@ -46,49 +76,33 @@ def write_star(
     as_of=AS_OF,
     calendar_start=CALENDAR_START,
     calendar_end=CALENDAR_END,
+    job_name: str = FULL_LOAD_JOB,
+    malformed: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Write all eleven tables of a full load into ``runs/<run_id>`` in
-    dependency order and return them as read back from storage."""
+    """First half of a full load: write the dimensions and the fact, check
+    them and log the findings. Returns the tables as read back from storage."""
     built = build_dimensions(spark, src, as_of, calendar_start, calendar_end)
     for name in DIMENSION_TABLES:
         publish.write_table(built[name], root, run_id, name)
-    dims = {name: publish.read_run_table(spark, root, run_id, name) for name in DIMENSION_TABLES}
+    wh = {name: publish.read_run_table(spark, root, run_id, name) for name in DIMENSION_TABLES}
+    publish.write_table(fact_encounters(src, wh, as_of), root, run_id, "fact_encounters")
+    wh["fact_encounters"] = publish.read_run_table(spark, root, run_id, "fact_encounters", FACT_COLUMNS)
+    check_and_log(spark, root, run_id, src["encounters"], wh["fact_encounters"], wh["dim_patient"],
+                  job_name, malformed)
+    return wh
 
-    publish.write_table(fact_encounters(src, dims, as_of), root, run_id, "fact_encounters")
-    fact = publish.read_run_table(spark, root, run_id, "fact_encounters", FACT_COLUMNS)
 
+def load_bridges(src: dict[str, DataFrame], wh: dict[str, DataFrame], root: str, run_id: str) -> None:
+    """Second half of a full load: the bridges of the written fact."""
+    fact = wh["fact_encounters"]
     publish.write_table(
-        bridge_diagnoses(src["encounter_diagnoses"], fact, dims["dim_diagnosis"]),
+        bridge_diagnoses(src["encounter_diagnoses"], fact, wh["dim_diagnosis"]),
         root, run_id, "bridge_encounter_diagnoses",
     )
     publish.write_table(
-        bridge_procedures(src["encounter_procedures"], fact, dims["dim_procedure"]),
+        bridge_procedures(src["encounter_procedures"], fact, wh["dim_procedure"]),
         root, run_id, "bridge_encounter_procedures",
     )
-    return {
-        **dims,
-        "fact_encounters": fact,
-        "bridge_encounter_diagnoses": publish.read_run_table(
-            spark, root, run_id, "bridge_encounter_diagnoses"),
-        "bridge_encounter_procedures": publish.read_run_table(
-            spark, root, run_id, "bridge_encounter_procedures"),
-    }
-
-
-def load_findings(src: dict[str, DataFrame], wh: dict[str, DataFrame]) -> DataFrame:
-    """All findings of a full load (dropped encounters and fact checks)."""
-    triage = quality.missing_data_triage(src)
-    return quality.findings(triage, wh["fact_encounters"], wh["dim_patient"], src["encounters"])
-
-
-def last_error_id(spark: SparkSession, root: str) -> int:
-    """Largest error id in the warehouse's log (0 when there is none yet).
-
-    Read as a single number before anything is appended to the log."""
-    existing = publish.read_error_log(spark, root, ERROR_LOG_SCHEMA)
-    if existing is None:
-        return 0
-    return int(existing.agg(F.coalesce(F.max("error_id"), F.lit(0))).first()[0])
 
 
 def warehouse_full_load(
@@ -99,24 +113,23 @@ def warehouse_full_load(
     calendar_start=CALENDAR_START,
     calendar_end=CALENDAR_END,
     job_name: str = FULL_LOAD_JOB,
+    malformed: DataFrame | None = None,
 ) -> DataFrame:
     """Build, check and publish the star schema; return the published fact.
 
-    Raises :class:`LoadFailed` (after logging the orphans) when a fact row's
-    patient key has no patient dimension row; the run is then not published.
+    ``malformed`` are extract lines set aside while reading ``src``; they are
+    logged with the load's own findings. Raises :class:`LoadFailed` when the
+    orphan check fails; the run is then not published.
     """
     run_id = publish.new_run_id()
-    wh = write_star(spark, src, root, run_id, as_of, calendar_start, calendar_end)
-
-    found = load_findings(src, wh)
-    rows = quality.error_log_rows(
-        found, job_name, F.localtimestamp(), last_error_id(spark, root),
-        bounds_from=src["encounters"].select(F.col("encounter_id").alias("source_record_id")),
-    )
-    orphans = wh["fact_encounters"].join(wh["dim_patient"].select("patient_key"), "patient_key", "left_anti")
-    if not orphans.isEmpty():
-        publish.append_error_log(rows.where(F.col("error_severity") == quality.CRITICAL), root)
-        raise LoadFailed(f"run {run_id}: fact rows reference unknown patient keys; not published")
-    publish.append_error_log(rows, root)
+    wh = load_fact(spark, src, root, run_id, as_of, calendar_start, calendar_end, job_name, malformed)
+    load_bridges(src, wh, root, run_id)
     publish.mark_published(spark, root, run_id)
     return wh["fact_encounters"]
+
+
+def load_from_extracts(spark: SparkSession, extracts: str, root: str, as_of=AS_OF) -> DataFrame:
+    """Full load of the CSV extracts under ``extracts`` (one folder per source
+    table) into the warehouse at ``root``; return the published fact."""
+    src, malformed = stage_extracts(spark, extracts, root, NORMALIZED_TABLES)
+    return warehouse_full_load(spark, src, root, as_of, malformed=malformed)

@@ -10,6 +10,10 @@ place and a rerun starts from it again.
 Change feeds are applied above a watermark: the largest change id already
 applied is stored with each run (``_state``), so rerunning a refresh, or
 running it twice, never applies a change twice.
+
+``claim_feed_refresh`` applies corrected and voided claims. The claims that
+result are stored with the warehouse (``claims``) and take precedence over the
+source's in every later refresh.
 """
 
 from __future__ import annotations
@@ -19,15 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstar.operators import incremental as inc
-from wardstar.operators import quality
 from wardstar.operators.facts import bridge_diagnoses, bridge_procedures
-from wardstar.plans.loads import LoadFailed, last_error_id
-from wardstar.plans.warehouse import DIMENSION_TABLES
-from wardstar.schemas import FACT_COLUMNS
+from wardstar.plans.loads import check_and_log
+from wardstar.plans.warehouse import DIMENSION_TABLES, WAREHOUSE_TABLES
+from wardstar.schemas import FACT_COLUMNS, SOURCE_SCHEMAS
 from wardstar.sources import publish
+from wardstar.sources.tables import read_if_present
 
+REFERENCE_DIMENSIONS = ("dim_specialty", "dim_department", "dim_diagnosis", "dim_procedure", "dim_encounter_type")
 DAILY_REFRESH_JOB = "warehouse_daily_refresh"
 STATE_TABLE = "_state"
+CLAIMS_TABLE = "claims"
+_CLAIMS_SCHEMA = T.StructType([*SOURCE_SCHEMAS["billing"].fields, T.StructField("is_void", T.BooleanType(), True)])
 _STATE_SCHEMA = T.StructType(
     [
         T.StructField("patient_change_id", T.LongType(), True),
@@ -88,11 +95,11 @@ def reference_refresh_summary(before: dict[str, DataFrame], after: dict[str, Dat
 # Daily refresh ----------------------------------------------------------------
 
 
-def read_state(spark: SparkSession, root: str, run_id: str) -> tuple[int | None, int | None]:
-    try:
-        row = spark.read.schema(_STATE_SCHEMA).parquet(publish.run_path(root, run_id, STATE_TABLE)).first()
-    except Exception:
-        return None, None
+def read_state(spark: SparkSession, root: str, run: publish.Run) -> tuple[int | None, int | None]:
+    """Largest patient and provider change ids applied so far (null after a
+    full load, which applies none)."""
+    marks = read_if_present(spark, publish.run_path(root, run.home(STATE_TABLE), STATE_TABLE), _STATE_SCHEMA)
+    row = marks.first() if marks is not None else None
     return (row["patient_change_id"], row["provider_change_id"]) if row else (None, None)
 
 
@@ -104,6 +111,16 @@ def pending_changes(changes: DataFrame, since, watermark: int | None) -> DataFra
     return changes.where(F.col("change_id") > F.lit(watermark))
 
 
+def stored_claims(spark: SparkSession, root: str, run: publish.Run, billing: DataFrame) -> DataFrame:
+    """All claims known to the warehouse, voided ones marked ``is_void``: those
+    stored by an earlier claim feed, and the source's claims besides them."""
+    source = billing.withColumn("is_void", F.lit(False))
+    stored = read_if_present(spark, publish.run_path(root, run.home(CLAIMS_TABLE), CLAIMS_TABLE), _CLAIMS_SCHEMA)
+    if stored is None:
+        return source
+    return stored.unionByName(source.join(stored.select("billing_id"), "billing_id", "left_anti"))
+
+
 def refresh_tables(
     prior: dict[str, DataFrame],
     src: dict[str, DataFrame],
@@ -152,14 +169,14 @@ def warehouse_daily_refresh(
     since,
     run_date=None,
     job_name: str = DAILY_REFRESH_JOB,
+    malformed: DataFrame | None = None,
 ) -> DataFrame:
     """One daily refresh of the warehouse published under ``root``; returns
-    the published fact after the run."""
-    prior_run = publish.current_run(spark, root)
-    if prior_run is None:
-        raise FileNotFoundError(f"no published warehouse under {root}")
-    names = DIMENSION_TABLES + ("fact_encounters", "bridge_encounter_diagnoses", "bridge_encounter_procedures")
-    prior = {n: publish.read_run_table(spark, root, prior_run, n) for n in names}
+    the published fact after the run. ``malformed`` are extract lines set aside
+    while reading ``src``; they are logged with the run's findings."""
+    prior_run = publish.require_run(spark, root)
+    prior = {n: publish.read_run_table(spark, root, prior_run.home(n), n) for n in WAREHOUSE_TABLES}
+    src = {**src, "billing": stored_claims(spark, root, prior_run, src["billing"]).where(~F.col("is_void"))}
     prior["fact_encounters"] = prior["fact_encounters"].select(*FACT_COLUMNS)
     patient_mark, provider_mark = read_state(spark, root, prior_run)
     patient_changes = pending_changes(src["patient_updates"], since, patient_mark)
@@ -190,16 +207,34 @@ def warehouse_daily_refresh(
     )
     marks.write.parquet(publish.run_path(root, run_id, STATE_TABLE))
 
-    triage = quality.missing_data_triage(src)
-    found = quality.findings(triage, fact, written["dim_patient"], src["encounters"])
-    rows = quality.error_log_rows(
-        found, job_name, run_ts, last_error_id(spark, root),
-        bounds_from=src["encounters"].select(F.col("encounter_id").alias("source_record_id")),
-    )
-    orphans = fact.join(written["dim_patient"].select("patient_key"), "patient_key", "left_anti")
-    if not orphans.isEmpty():
-        publish.append_error_log(rows.where(F.col("error_severity") == quality.CRITICAL), root)
-        raise LoadFailed(f"run {run_id}: fact rows reference unknown patient keys; not published")
-    publish.append_error_log(rows, root)
-    publish.mark_published(spark, root, run_id)
+    check_and_log(spark, root, run_id, src["encounters"], fact, written["dim_patient"], job_name, malformed)
+    publish.mark_published(spark, root, run_id, {CLAIMS_TABLE: prior_run.home(CLAIMS_TABLE)})
     return fact
+
+
+def claim_feed_refresh(
+    spark: SparkSession, billing: DataFrame, updates: DataFrame, root: str
+) -> DataFrame:
+    """Apply a feed of new, corrected and voided claims to the warehouse under
+    ``root``; returns the published fact after the run.
+
+    No date decides what is late: every encounter that a changed claim left or
+    joined gets its billing measures recomputed. Only the fact and the claims
+    are written; the run refers to the earlier one for all other tables.
+    """
+    prior_run = publish.require_run(spark, root)
+    run_id = publish.new_run_id()
+    before = stored_claims(spark, root, prior_run, billing)
+    publish.write_table(inc.apply_claim_updates(before, updates), root, run_id, CLAIMS_TABLE)
+    after = publish.read_run_table(spark, root, run_id, CLAIMS_TABLE)
+
+    prior_fact = publish.read_run_table(
+        spark, root, prior_run.home("fact_encounters"), "fact_encounters", FACT_COLUMNS)
+    touched = inc.rebilled_encounters(before, after, updates)
+    run_ts = F.lit(publish.run_timestamp(run_id))
+    fact = inc.rebill(prior_fact, after.where(~F.col("is_void")), touched, run_ts)
+    publish.write_table(fact, root, run_id, "fact_encounters")
+
+    kept = [t for t in (*WAREHOUSE_TABLES, STATE_TABLE) if t != "fact_encounters"]
+    publish.mark_published(spark, root, run_id, {t: prior_run.home(t) for t in kept})
+    return publish.read_run_table(spark, root, run_id, "fact_encounters", FACT_COLUMNS)

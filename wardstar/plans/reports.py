@@ -14,7 +14,7 @@ from wardstar.functions.dates import year_month
 from wardstar.functions.numeric import percent_half_up
 from wardstar.operators.facts import billing_totals
 from wardstar.operators.incremental import provider_as_of_lookup
-from wardstar.operators.readmission import completed_stays, readmission_columns
+from wardstar.operators.readmission import completed_stays, readmission_columns, readmission_episodes
 from wardstar.plans.normalized import with_provider_specialty
 from wardstar.plans.star import completed_stay_facts
 from wardstar.schemas import MONEY_TOTAL
@@ -86,37 +86,93 @@ def daily_inpatient_census(encounters: DataFrame, departments: DataFrame) -> Dat
     resulting runs of equal census are expanded into output rows. The window
     holds one row per department and change day, bounded by the calendar.
     """
+    days = stays_in_house(encounters, ["department_id"])
+    cap = departments.select("department_id", "capacity").dropDuplicates(["department_id"])
+    return days.join(F.broadcast(cap), "department_id", "left").select(
+        "department_id", "census_date", "census", "capacity",
+        F.when(F.col("capacity").isNotNull(), F.col("census") > F.col("capacity")).alias("over_capacity"),
+    )
+
+
+def provider_version_census(encounters: DataFrame, provider_versions: DataFrame) -> DataFrame:
+    """The daily census of each department, split by the provider version
+    valid at each stay's admission (see ``provider_as_of_lookup``).
+
+    A stay counts for that version on all its days, even if the provider moves
+    meanwhile. Stays without such a version form a group of their own with
+    null version columns, so the parts add up to the department's census.
+    """
+    version = provider_as_of_lookup(completed_stays(encounters), provider_versions).select(
+        "encounter_id", F.col("provider_id").alias("version_provider"), "specialty_id",
+        F.col("effective_start_date").alias("version_start"),
+    )
+    keys = ["department_id", "version_provider", "version_start", "specialty_id"]
+    return stays_in_house(encounters.join(version, "encounter_id", "left"), keys).select(
+        "department_id", "census_date", F.col("version_provider").alias("provider_id"),
+        "version_start", "specialty_id", "census",
+    )
+
+
+def stays_in_house(encounters: DataFrame, keys: list[str]) -> DataFrame:
+    """Completed inpatient stays in house at midnight, per ``keys`` and day
+    (days without any are left out)."""
     stays = completed_stays(encounters).where(
         F.col("department_id").isNotNull()
         & F.col("patient_id").isNotNull()
         & F.col("encounter_date").isNotNull()
         & (F.col("discharge_date") >= F.col("encounter_date"))
     ).select(
-        "department_id",
+        *keys,
         F.date_add(F.to_date("encounter_date"), 1).alias("first_day"),
         F.to_date("discharge_date").alias("last_day"),
     ).where(F.col("first_day") <= F.col("last_day"))
     deltas = (
-        stays.select("department_id", F.col("first_day").alias("day"), F.lit(1).alias("d"))
-        .unionByName(stays.select("department_id", F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("d")))
-        .groupBy("department_id", "day")
+        stays.select(*keys, F.col("first_day").alias("day"), F.lit(1).alias("d"))
+        .unionByName(stays.select(*keys, F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("d")))
+        .groupBy(*keys, "day")
         .agg(F.sum("d").alias("d"))
     )
-    order = Window.partitionBy("department_id").orderBy("day")
+    order = Window.partitionBy(*keys).orderBy("day")
     runs = (
         deltas.withColumn("census", F.sum("d").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("next_day", F.lead("day").over(order))
         .where((F.col("census") > 0) & F.col("next_day").isNotNull())
     )
-    days = runs.select(
-        "department_id",
+    return runs.select(
+        *keys,
         F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("census_date"),
         F.col("census").cast("long").alias("census"),
     )
-    cap = departments.select("department_id", "capacity").dropDuplicates(["department_id"])
-    return days.join(F.broadcast(cap), "department_id", "left").select(
-        "department_id", "census_date", "census", "capacity",
-        F.when(F.col("capacity").isNotNull(), F.col("census") > F.col("capacity")).alias("over_capacity"),
+
+
+def readmission_episode_cost(
+    encounters: DataFrame, billing: DataFrame, provider_versions: DataFrame
+) -> DataFrame:
+    """Per specialty of an episode's first stay: episodes, the readmissions
+    that followed, and the allowed amounts of both.
+
+    The specialty is that of the provider version valid at the first stay's
+    admission, null where there is none. Each episode is reduced to one row
+    before the lookup, so only first stays take part in it.
+    """
+    cost = billing_totals(billing).select("encounter_id", F.col("total_allowed_amount").alias("cost"))
+    stays = readmission_episodes(encounters).join(cost, "encounter_id", "left")
+    first = F.col("position") == 1
+    paid = F.coalesce("cost", F.lit(0)).cast(MONEY_TOTAL)
+    none = F.lit(0).cast(MONEY_TOTAL)
+    episodes = stays.groupBy("episode_id").agg(
+        F.max(F.when(first, F.col("encounter_id"))).alias("encounter_id"),
+        F.count_if(~first).alias("later_stays"),
+        F.sum(F.when(first, paid).otherwise(none)).alias("first_cost"),
+        F.sum(F.when(first, none).otherwise(paid)).alias("later_cost"),
+    )
+    opening = encounters.join(episodes.select("encounter_id"), "encounter_id", "left_semi")
+    specialty = provider_as_of_lookup(opening, provider_versions).select("encounter_id", "specialty_id")
+    return episodes.join(specialty, "encounter_id", "left").groupBy("specialty_id").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.sum("later_stays").alias("readmissions"),
+        F.sum("first_cost").cast(MONEY_TOTAL).alias("first_stay_allowed"),
+        F.sum("later_cost").cast(MONEY_TOTAL).alias("readmission_allowed"),
     )
 
 

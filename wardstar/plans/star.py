@@ -110,3 +110,12 @@ def revenue_star(fact: DataFrame) -> DataFrame:
         )
         .orderBy("encounter_year", "encounter_month", F.col("total_revenue").desc())
     )
+
+
+def facts_by_specialty_name(fact: DataFrame, dim_specialty: DataFrame) -> DataFrame:
+    """Fact rows per specialty and the name they were loaded with, beside the
+    name the dimension has now: shows which facts predate a renaming."""
+    current = dim_specialty.select("specialty_key", "specialty_id", F.col("specialty_name").alias("current_name"))
+    counts = fact.groupBy("specialty_key", F.col("specialty_name").alias("fact_name")).agg(
+        F.count(F.lit(1)).alias("encounters"))
+    return counts.join(current, "specialty_key").select("specialty_id", "fact_name", "current_name", "encounters")

@@ -61,6 +61,19 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Feeds that change what was loaded before: ends of life of patients (with the
+# patient a record was merged into) and providers, and corrected or voided claims.
+FEED_SCHEMAS: dict[str, T.StructType] = {
+    "patient_retirements": _schema(
+        ("change_id", L), ("patient_id", L), ("retired_date", D), ("merged_into", L)
+    ),
+    "provider_retirements": _schema(("change_id", L), ("provider_id", L), ("retired_date", D)),
+    "claim_updates": T.StructType(
+        [T.StructField("change_id", L, True), *SOURCE_SCHEMAS["billing"].fields,
+         T.StructField("is_void", T.BooleanType(), True), T.StructField("updated_date", D, True)]
+    ),
+}
+
 # The ten tables of the normalized schema (the two change feeds come on top).
 NORMALIZED_TABLES = (
     "patients", "specialties", "departments", "providers", "encounters",
@@ -157,6 +170,9 @@ PATIENT_DIM_SCHEMA = _schema(
     ("effective_end_date", D), ("is_current", T.BooleanType()),
 )
 
+# Severities of the error log; a CRITICAL finding keeps a load from being published.
+CRITICAL, ERROR, WARNING = "CRITICAL", "ERROR", "WARNING"
+
 ERROR_LOG_SCHEMA = _schema(
     ("error_id", L), ("etl_job_name", S), ("error_timestamp", TS), ("source_table", S),
     ("source_record_id", L), ("error_message", S), ("error_severity", S),

@@ -3,25 +3,36 @@
 Layout under a warehouse root::
 
     runs/<run_id>/<table>/     one folder per table of a load or refresh
-    _published/                append-only Parquet table (run_id, published_at)
-    error_log/                 append-only Parquet table of findings
+    _published/                append-only Parquet table (run_id, published_at, reused)
+    error_log/run_id=<run_id>/ append-only Parquet table of findings
 
 A load writes all its tables into a fresh ``runs/<run_id>`` folder, checks
 them, and only then appends one row to ``_published``. Readers resolve the
 latest published run and read all tables from it, so they see either the old
 or the new set of tables, never a mix. A failed or interrupted run leaves a
 folder nobody points to; rerunning writes a new folder. Nothing is deleted.
+
+A run that changes only some tables writes those and names, in ``reused``,
+the earlier run that holds each of the others.
+
+Findings are stored with their run. Readers of the log see those of published
+runs and the blocking ones of failed runs, so a stopped run that is started
+again does not report its findings twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardstar.schemas import CRITICAL, ERROR_LOG_SCHEMA
+from wardstar.sources.tables import read_if_present
+
 PUBLISHED = "_published"
 ERROR_LOG = "error_log"
 
@@ -32,8 +43,21 @@ _PUBLISHED_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType(), False),
         T.StructField("published_at", T.TimestampNTZType(), False),
+        T.StructField("reused", T.MapType(T.StringType(), T.StringType()), True),
     ]
 )
+_LOG_SCHEMA = T.StructType([*ERROR_LOG_SCHEMA.fields, T.StructField("run_id", T.StringType(), True)])
+
+
+@dataclass(frozen=True)
+class Run:
+    """A published run and, per table it did not write itself, the run that did."""
+
+    run_id: str
+    reused: dict[str, str] = field(default_factory=dict)
+
+    def home(self, table: str) -> str:
+        return self.reused.get(table, self.run_id)
 
 
 def new_run_id() -> str:
@@ -80,39 +104,61 @@ def read_run_table(spark: SparkSession, root: str, run_id: str, table: str, colu
     return df.select(*columns) if columns else df
 
 
-def mark_published(spark: SparkSession, root: str, run_id: str) -> None:
-    """Make ``run_id`` the current warehouse (one appended row)."""
-    row = [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+def mark_published(spark: SparkSession, root: str, run_id: str, reused: dict[str, str] | None = None) -> None:
+    """Make ``run_id`` the current warehouse (one appended row). ``reused``
+    names the run that holds each table ``run_id`` did not write."""
+    row = [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reused or {})]
     spark.createDataFrame(row, _PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/{PUBLISHED}"
     )
 
 
-def current_run(spark: SparkSession, root: str) -> str | None:
-    """The latest published run id, or None before the first publish."""
-    path = f"{root.rstrip('/')}/{PUBLISHED}"
-    try:
-        pointers = spark.read.schema(_PUBLISHED_SCHEMA).parquet(path)
-    except Exception:
+def current_run(spark: SparkSession, root: str) -> Run | None:
+    """The latest published run, or None before the first publish."""
+    pointers = read_if_present(spark, f"{root.rstrip('/')}/{PUBLISHED}", _PUBLISHED_SCHEMA)
+    if pointers is None:
         return None
-    latest = pointers.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
-    return latest[0]["run_id"] if latest else None
+    latest = pointers.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
+    return None if latest is None else Run(latest["run_id"], latest["reused"] or {})
 
 
-def read_published(spark: SparkSession, root: str, table: str, columns=None) -> DataFrame:
-    run_id = current_run(spark, root)
-    if run_id is None:
+def require_run(spark: SparkSession, root: str) -> Run:
+    run = current_run(spark, root)
+    if run is None:
         raise FileNotFoundError(f"no published warehouse under {root}")
-    return read_run_table(spark, root, run_id, table, columns)
+    return run
 
 
-def append_error_log(rows: DataFrame, root: str) -> None:
-    """Append findings to the warehouse's error log; earlier rows never change."""
-    rows.write.mode("append").parquet(f"{root.rstrip('/')}/{ERROR_LOG}")
+def read_published(spark: SparkSession, root: str, table: str, columns=None) -> DataFrame:
+    return read_run_table(spark, root, require_run(spark, root).home(table), table, columns)
 
 
-def read_error_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{ERROR_LOG}")
-    except Exception:
-        return None
+def append_error_log(rows: DataFrame, root: str, run_id: str) -> None:
+    """Append a run's findings to the warehouse's error log; earlier rows never change."""
+    rows.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(
+        f"{root.rstrip('/')}/{ERROR_LOG}"
+    )
+
+
+def last_error_id(spark: SparkSession, root: str) -> int:
+    """Largest error id ever written to the log, also by runs that failed
+    (0 when there is none yet)."""
+    log = read_if_present(spark, f"{root.rstrip('/')}/{ERROR_LOG}", _LOG_SCHEMA)
+    return 0 if log is None else log.agg(F.coalesce(F.max("error_id"), F.lit(0))).first()[0]
+
+
+def read_error_log(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of all published runs, and the CRITICAL ones that kept a run
+    from being published."""
+    log = read_if_present(spark, f"{root.rstrip('/')}/{ERROR_LOG}", _LOG_SCHEMA)
+    if log is None:
+        return spark.createDataFrame([], ERROR_LOG_SCHEMA)
+    runs = read_if_present(spark, f"{root.rstrip('/')}/{PUBLISHED}", _PUBLISHED_SCHEMA)
+    if runs is None:
+        runs = spark.createDataFrame([], _PUBLISHED_SCHEMA)
+    published = runs.select("run_id").distinct().withColumn("__published", F.lit(True))
+    return (
+        log.join(published, "run_id", "left")
+        .where(F.col("__published") | (F.col("error_severity") == CRITICAL))
+        .select(*ERROR_LOG_SCHEMA.fieldNames())
+    )

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from wardstar.schemas import SOURCE_SCHEMAS
+from wardstar.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,7 +23,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read source table ``name`` from ``folder`` with its declared schema."""
-    schema = SOURCE_SCHEMAS[name]
+    schema = SOURCE_SCHEMAS.get(name) or FEED_SCHEMAS[name]
     df = spark.read.parquet(table_path(folder, name))
     # Cast by name: a Parquet file whose physical types are narrower (or a
     # CSV-converted table) still yields exactly the declared types.
@@ -34,3 +36,14 @@ def read_sources(
     """Read several source tables at once, keyed by table name."""
     wanted = list(names) if names is not None else list(SOURCE_SCHEMAS)
     return {name: read_table(spark, folder, name) for name in wanted}
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there
+    yet. Any other fault (storage, permissions, damaged files) is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
