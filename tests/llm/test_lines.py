@@ -12,25 +12,28 @@ from wardstar.llm.passages import remove_repeated_lines, repeated_lines
 LONG = " ".join(f"word{i}" for i in range(20))
 
 
-def brute_runs(rows, size):
-    """Texts after every later copy of a run of ``size`` lines is deleted."""
+def brute_runs(rows, size, words=50):
+    """Texts after every later copy of a run is deleted: ``size`` lines, or 1, 2,
+    4, ... lines that have ``words`` words."""
     docs = sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0))
     seqs = [[(i, x.strip(" ")) for i, x in enumerate((t or "").split("\n")) if x.strip(" ")] for _, t in docs]
-    places = {}
-    for d, seq in enumerate(seqs):
-        for p in range(len(seq) - size + 1):
-            places.setdefault(tuple(x for _, x in seq[p : p + size]), []).append((d, p))
-    stay, go = set(), set()
-    for found in places.values():
-        if len(found) > 1:
-            stay |= {(found[0][0], found[0][1] + k) for k in range(size)}
-            go |= {(d, p + k) for d, p in found[1:] for k in range(size)}
+    go = set()
+    for n in sorted({size} | {k for k in (1, 2, 4, 8) if k < size}):
+        places = {}
+        for d, seq in enumerate(seqs):
+            for p in range(len(seq) - n + 1):
+                run = tuple(x for _, x in seq[p : p + n])
+                if n == size or len(" ".join(run).split()) >= words:
+                    places.setdefault(run, []).append((d, p))
+        for first, *later in places.values():
+            kept = {(first[0], first[1] + k) for k in range(n)}
+            go |= {(d, p + k) for d, p in later for k in range(n)} - kept
     out = {}
     for d, ((doc, text), seq) in enumerate(zip(docs, seqs)):
         gone, p = set(), 0
         while p < len(seq):
             q = p
-            while q < len(seq) and (d, q) in go - stay:
+            while q < len(seq) and (d, q) in go:
                 q += 1
             if q > p:
                 gone |= set(range(seq[p][0], seq[q - 1][0] + 1))
@@ -53,6 +56,23 @@ def test_runs_match_direct_search(spark, corpus):
     assert remove_repeated_runs(docs.limit(0)).count() == 0
 
 
+def test_short_runs_with_a_whole_passage_go(spark, corpus):
+    rnd = random.Random(8)
+    pool = ["a", "b c", "d " * 6, "e " * 9, "f " * 12]
+    rows = [(i, "\n".join(rnd.choices([*pool, f"own {i}"], k=rnd.randrange(1, 12)))) for i in range(60)]
+    for size in (3, 5):
+        got = remove_repeated_runs(corpus(rows), min_lines=size, min_words=12).collect()
+        assert {r["doc_id"]: r["text"] for r in got} == brute_runs(rows, size, 12)
+
+
+def test_passage_goes_from_documents_that_have_copies(spark, corpus):
+    passage = "\n".join(f"line {k} of the passage" for k in range(3))
+    rows = [(1, f"one\n{passage}"), (2, f"two\n{passage}\nend"), (3, f"two\n{passage}\nend")]
+    rows += [(4, f"four\n{LONG} {LONG} {LONG}"), (5, f"{LONG} {LONG} {LONG}\nfive")]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_runs(corpus(rows)).collect()}
+    assert got == dict(rows) | {2: "two\nend", 3: "", 5: "five"}
+
+
 def test_repeated_lines_keep_the_first_and_carry_offsets(spark, corpus):
     rows = [
         (3, f"head\n{LONG}\nend"),

@@ -5,8 +5,9 @@ all sequences by their first lines: the ranks of two neighbouring prefixes of
 ``n`` lines give the rank of a prefix of ``2 n`` lines. Suffixes that share
 their first ``min_lines`` lines are an interval of that suffix array whose
 longest common prefix is at least ``min_lines``, which shows as one common
-rank. The first copy in document order stays, and lines covered only by later
-copies go; overlapping prefixes join up to the maximal repeated runs.
+rank. Shorter prefixes count as well if they hold a whole passage of
+``min_words`` words. The first copy in document order stays, and lines covered by
+later copies go; overlapping prefixes join up to the maximal repeated runs.
 
 All steps are joins and aggregations. A rank is the number of suffixes sorted
 before, so ranges of ranks are ranges of equal work, and a line that makes up
@@ -16,12 +17,17 @@ whose prefix occurs once leave the computation at once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.llm.mixing import word_count
 from wardstar.llm.tables import free_name, stored
 
 MIN_LINES = 3
+#: Fewer lines are a passage too if they have this many words.
+MIN_WORDS = 50
 _RANGES = 1024
 _DOC = ["doc", "text_hash"]
 _LAST_ID = (1 << 63) - 1
@@ -49,7 +55,7 @@ def _line_ranks(lines: DataFrame) -> DataFrame:
 
 def _longer(ranked: DataFrame, step: int, width: int) -> DataFrame:
     """Suffixes with repeated prefixes, ranked by a prefix ``step`` lines longer."""
-    following = ranked.select(*_DOC, (F.col("pos") - step).alias("pos"), F.col("rank").alias("next"))
+    following = ranked.select(*_DOC, (F.col("pos") - step).alias("pos"), F.col("rank").alias("next"), F.col("words").alias("more"))
     pairs = ranked.join(following, [*_DOC, "pos"]).withColumn("range", F.floor(F.col("next") / width))
     # A class of equal prefixes starts at its rank; its parts follow by their next rank.
     classes = pairs.groupBy("rank", "range", "next").agg(F.count("*").alias("n"))
@@ -64,18 +70,40 @@ def _longer(ranked: DataFrame, step: int, width: int) -> DataFrame:
         .join(ranges, ["rank", "range"])
         .select("rank", "next", (F.col("rank") + F.col("start") + F.col("within")).alias("new"))
     )
-    return pairs.join(new, ["rank", "next"]).select(*_DOC, "pos", "line", F.col("new").alias("rank"))
+    return pairs.join(new, ["rank", "next"]).select(*_DOC, "pos", "line", (F.col("words") + F.col("more")).alias("words"), F.col("new").alias("rank"))
+
+
+def _later_copies(ranked: DataFrame, length: int) -> DataFrame:
+    """Positions of the lines in all but the first copy of each prefix of ``length`` lines.
+
+    Where a later copy overlaps the first one, the first stays whole.
+    """
+    first = ranked.groupBy("rank").agg(F.min(F.struct(*_DOC, "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    same = (F.col("doc") == F.col("first.doc")) & (F.col("text_hash") == F.col("first.text_hash"))
+    start = F.when(same, F.greatest("pos", F.col("first.pos") + length)).otherwise(F.col("pos"))
+    return (
+        ranked.join(first.drop("n"), "rank")
+        .where(~same | (F.col("pos") > F.col("first.pos")))
+        .select(*_DOC, F.explode(F.sequence(start, F.col("pos") + length - 1)).alias("pos"))
+    )
 
 
 def repeated_runs(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """One row per run of lines to delete: ``doc`` (the id, the largest long for
     null), ``text_hash``, and its ``first`` and ``last`` line, from zero.
 
+    A run has ``min_lines`` lines, or ``min_words`` words in 1, 2, 4, ... lines.
+
     Lines compare without their leading and trailing blanks; blank lines do not
     count, and inside a deleted run they go with it. The first copy of a run
-    (smallest id, nulls last) stays whole, also where another run overlaps it.
+    (smallest id, nulls last) stays, but for shorter runs in it that stand in
+    an earlier place; so every deleted line has an earlier copy that stays.
     Rows that repeat both id and text count as one document.
     """
     split = F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("text")))
@@ -84,30 +112,26 @@ def repeated_runs(
             F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"),
             F.xxhash64(text_col).alias("text_hash"),
             F.posexplode(F.filter(split, lambda x: x["text"] != "")).alias("pos", "x"),
-        ).select(*_DOC, "pos", "x.line", F.md5("x.text").alias("digest")),
+        ).select(*_DOC, "pos", "x.line", F.md5("x.text").alias("digest"), word_count(F.col("x.text")).alias("words")),
         "lines",
     )
-    repeated = lines.join(_line_ranks(lines), "digest").select(*_DOC, "pos", "line", "rank")
+    repeated = lines.join(_line_ranks(lines), "digest").select(*_DOC, "pos", "line", "words", "rank")
     ranked = lines_ranked = stored(repeated.dropDuplicates([*_DOC, "pos"]), "suffixes")
     width = 1 + ranked.count() // _RANGES
     length = 1
+    covered = []
     while length < min_lines:
+        covered.append(_later_copies(ranked.where(F.col("words") >= min_words), length))
         step = min(length, min_lines - length)
         ranked = stored(_longer(ranked, step, width), "suffixes")
         length += step
+    covered.append(_later_copies(ranked, length))
 
-    place = F.struct(*_DOC, "pos")
-    first = ranked.groupBy("rank").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    covered = (
-        ranked.join(first, "rank")
-        .select(*_DOC, (place == F.col("first")).alias("stays"), F.explode(F.sequence("pos", F.col("pos") + min_lines - 1)).alias("pos"))
-        .groupBy(*_DOC, "pos")
-        .agg(F.max("stays").alias("stays"))
-        .where(~F.col("stays"))
-    )
     run = F.col("pos") - F.row_number().over(Window.partitionBy(*_DOC).orderBy("pos"))
     return (
-        covered.join(lines_ranked.select(*_DOC, "pos", "line"), [*_DOC, "pos"])
+        reduce(DataFrame.union, covered)
+        .distinct()
+        .join(lines_ranked.select(*_DOC, "pos", "line"), [*_DOC, "pos"])
         .withColumn("run", run)
         .groupBy(*_DOC, "run")
         .agg(F.min("line").alias("first"), F.max("line").alias("last"))
@@ -120,6 +144,7 @@ def remove_repeated_runs(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
     removed_col: str | None = None,
 ) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from the texts.
@@ -128,7 +153,7 @@ def remove_repeated_runs(
     with an empty text. ``removed_col`` adds the number of lines deleted.
     """
     runs = (
-        repeated_runs(docs, id_col, text_col, min_lines)
+        repeated_runs(docs, id_col, text_col, min_lines, min_words)
         .groupBy(F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash"))
         .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("__runs"))
     )
