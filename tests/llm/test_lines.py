@@ -96,3 +96,13 @@ def test_repeated_lines_keep_the_first_and_carry_offsets(spark, corpus):
     assert cleaned.columns == docs.columns
     assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == text | {3: "head\nend", None: "", 8: ""}
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_passage_of_short_lines_goes_but_stock_lines_stay(spark, corpus):
+    passage = "\n\n".join(f"short line {k} of one long passage" for k in range(9))
+    rows = [(1, f"stock line\n{passage}\nx"), (2, f"stock line\nown\n{passage}\nz"), (3, "stock line\nlast"), (2, f"stock line\nown\n{passage}\nz")]
+    got = {r["doc_id"]: r["text"].replace("\n\n", "\n") for r in remove_repeated_lines(corpus(rows)).collect()}
+    assert got[1] == rows[0][1].replace("\n\n", "\n") and got[3] == rows[2][1]
+    assert [x for x in got[2].split("\n") if x] == ["stock line", "own", "z"]
+    found = repeated_lines(corpus(rows)).collect()
+    assert len(found) == 9 and {(r["doc_id"], r["kept_doc_id"]) for r in found} == {(2, 1)}

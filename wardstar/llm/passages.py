@@ -2,8 +2,9 @@
 
 Every line is normalised (case, punctuation and spacing do not count) and
 hashed. Digests are grouped over the whole corpus, the earliest occurrence in
-document order is kept, and the others are removed. Each removal carries the
-offsets of the line in the original text.
+document order is kept, and the others are removed. Short lines repeat by chance
+and go only as part of a longer repeated passage. Each removal carries the offsets
+of the line in the original text.
 """
 
 from __future__ import annotations
@@ -11,33 +12,35 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm.decontaminate import words_of
 from wardstar.llm.tables import free_name, stored
 
-#: Shorter lines are left alone: headings, licence lines and stock phrases.
+#: Shorter lines are left alone by themselves: headings, licence lines and stock phrases.
 MIN_WORDS = 15
+#: Neighbouring repeated lines with this many words are a passage, however short each is.
+MIN_PASSAGE = 50
 
 _LINE = pa.struct(
-    [("digest", pa.binary()), ("start_char", pa.int64()), ("end_char", pa.int64()), ("n_words", pa.int64())]
+    [("digest", pa.binary()), ("start_char", pa.int64()), ("end_char", pa.int64()), ("n_words", pa.int64()), ("line", pa.int64())]
 )
 
 
-def line_digests(text: Column, min_words: int = MIN_WORDS) -> Column:
-    """The lines of at least ``min_words`` words: 128-bit digest and code-point offsets."""
+def line_digests(text: Column) -> Column:
+    """The lines that have words, numbered: 128-bit digest and code-point offsets."""
 
-    @F.arrow_udf("array<struct<digest: binary, start_char: long, end_char: long, n_words: long>>")
+    @F.arrow_udf("array<struct<digest: binary, start_char: long, end_char: long, n_words: long, line: long>>")
     def of(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
             at, lines = 0, []
             for line in (text or "").split("\n"):
                 words = words_of(line.encode())
-                if len(words) >= min_words:
+                if words:
                     digest = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
-                    lines.append({"digest": digest, "start_char": at, "end_char": at + len(line), "n_words": len(words)})
+                    lines.append((digest, at, at + len(line), len(words), len(lines)))
                 at += len(line) + 1
             out.append(lines)
         return pa.array(out, pa.list_(_LINE))
@@ -46,12 +49,19 @@ def line_digests(text: Column, min_words: int = MIN_WORDS) -> Column:
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int = MIN_WORDS,
+    min_passage: int = MIN_PASSAGE,
 ) -> DataFrame:
     """One row per line to remove: ``doc_id``, ``text_hash``, ``start_char``,
     ``end_char``, ``n_words``, and where the kept copy stands: ``kept_doc_id``
     and ``kept_start_char``.
 
+    A line goes if it has ``min_words`` words, or if it and the repeated lines
+    around it have ``min_passage``.
+
     Documents rank by id (nulls last), then by ``text_hash``, which also tells
     rows with a repeated id apart; rows that repeat both count as one document.
     Null and empty texts have no lines to remove.
@@ -60,15 +70,21 @@ def repeated_lines(
         docs.select(
             F.col(id_col).alias("doc_id"),
             F.xxhash64(text_col).alias("text_hash"),
-            F.explode(line_digests(F.col(text_col), min_words)).alias("line"),
+            F.explode(line_digests(F.col(text_col))).alias("line"),
         ).select("doc_id", "text_hash", "line.*"),
         "line-digests",
     )
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "start_char")
     first = lines.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = lines.join(first, "digest").where(place != F.col("kept"))
+    # Repeated rows lie together once dealt by document.
+    once = later.repartition("doc_id", "text_hash").dropDuplicates(["doc_id", "text_hash", "line"])
+    neighbours = F.col("line") - F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("line"))
+    passage = F.sum("n_words").over(Window.partitionBy("doc_id", "text_hash", "neighbours"))
     return (
-        lines.join(first, "digest")
-        .where(place != F.col("kept"))
+        once.withColumn("neighbours", neighbours)
+        .withColumn("passage", passage)
+        .where((F.col("n_words") >= min_words) | (F.col("passage") >= min_passage))
         .select(
             "doc_id",
             "text_hash",
