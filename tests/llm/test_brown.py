@@ -38,6 +38,11 @@ def test_exchange_finds_words_that_follow_each_other():
             assert likelihood(table, moved, 3) <= best + 1e-6
 
 
+def test_exchange_counts_a_frequent_word_beside_itself():
+    table = np.array([[0, 31, 33, 3], [33, 33, 0, 0], [35, 0, 0, 0], [0, 2, 2, 0]]) * 100
+    assert len(set(exchange_classes(table, 4))) == 4  # words that differ are best apart
+
+
 @pytest.mark.parametrize("head_words", [5, 60_000])
 def test_scores_match_direct_counts(spark, corpus, head_words):
     rnd = random.Random(9)
@@ -60,3 +65,18 @@ def test_scores_match_direct_counts(spark, corpus, head_words):
     assert gain > 0
     assert score_texts(corpus(rows).limit(0)).count() == 0
     assert score_texts(corpus([(int(next(i for i in range(99) if zlib.crc32(str(i).encode()) % 7 == 2)), "a b")])).count() == 1
+
+
+def test_words_without_a_number_go_by_their_own_neighbours(spark, corpus):
+    rnd = random.Random(5)
+    held = [i for i in range(3000) if zlib.crc32(str(i).encode()) % 7 == 2]
+
+    def text(before, kind, frequent=True):
+        rare = [f"{kind}{rnd.randrange(40)}ing" for _ in range(40)]
+        return " ".join(f"{before} {kind if frequent and rnd.random() < 0.5 else word}" for word in rare)
+
+    usual, unusual = ["ax", "by"], ["ay", "bx"]  # the latter never occur in training
+    rows = [(i, text(*rnd.choice(usual))) for i in range(400) if i not in held]
+    rows += [(i, text(*pair, frequent=False)) for i, pair in zip(held, usual + unusual)]
+    got = {r["doc_id"]: r["score"] - r["base_score"] for r in score_texts(corpus(rows), head_words=5, classes=7).collect()}
+    assert min(got[i] for i in held[:2]) > max(got[i] for i in held[2:4]) + 10
