@@ -7,7 +7,8 @@ import random
 from pyspark.sql import functions as F
 
 from wardstar.llm.line_runs import remove_repeated_runs
-from wardstar.llm.passages import remove_repeated_lines, repeated_lines
+from wardstar.llm.decontaminate import words_of
+from wardstar.llm.passages import remove_repeated_passages, repeated_passages
 
 LONG = " ".join(f"word{i}" for i in range(20))
 
@@ -73,7 +74,7 @@ def test_passage_goes_from_documents_that_have_copies(spark, corpus):
     assert got == dict(rows) | {2: "two\nend", 3: "", 5: "five"}
 
 
-def test_repeated_lines_keep_the_first_and_carry_offsets(spark, corpus):
+def test_repeated_passages_keep_the_first_and_carry_offsets(spark, corpus):
     rows = [
         (3, f"head\n{LONG}\nend"),
         (1, f"é first\n{LONG.upper()}!"),
@@ -84,25 +85,54 @@ def test_repeated_lines_keep_the_first_and_carry_offsets(spark, corpus):
         (8, f"{LONG}\n{LONG}"),
         (9, "another line " * 10),
         (9, "another line " * 10),
+        (10, "Short  line, short line!"),
+        (11, "short line"),
     ]
-    docs = corpus(rows)
-    found = repeated_lines(docs).collect()
+    docs = corpus(rows).withColumn("cuts", F.lit("own column"))
+    found = repeated_passages(docs, min_words=15).collect()
     text = dict(rows)
-    assert sorted((r["doc_id"] or 0, r["start_char"]) for r in found) == [(0, 0), (3, 5), (8, 0), (8, len(LONG) + 1)]
-    for r in found:
-        assert text[r["doc_id"]][r["start_char"] : r["end_char"]] == LONG
-        assert (r["kept_doc_id"], r["kept_start_char"]) == (1, 8)
-    cleaned = remove_repeated_lines(docs)
+    places = [(None, 0, len(LONG)), (3, 5, 5 + len(LONG)), (8, 0, 2 * len(LONG) + 1), (10, 0, 23)]
+    assert sorted(((r["doc_id"], r["start_char"], r["end_char"]) for r in found), key=str) == sorted(places, key=str)
+    assert {(r["kept_doc_id"], r["kept_start_char"]) for r in found} == {(1, 8), (5, 0)}
+    cleaned = remove_repeated_passages(docs, min_words=15)
     assert cleaned.columns == docs.columns
-    assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == text | {3: "head\nend", None: "", 8: ""}
-    assert repeated_lines(docs.limit(0)).count() == 0
+    assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == text | {3: "head\n\nend", None: "", 8: "", 10: "!"}
+    assert repeated_passages(docs.limit(0)).count() == 0
 
 
 def test_passage_of_short_lines_goes_but_stock_lines_stay(spark, corpus):
     passage = "\n\n".join(f"short line {k} of one long passage" for k in range(9))
     rows = [(1, f"stock line\n{passage}\nx"), (2, f"stock line\nown\n{passage}\nz"), (3, "stock line\nlast"), (2, f"stock line\nown\n{passage}\nz")]
-    got = {r["doc_id"]: r["text"].replace("\n\n", "\n") for r in remove_repeated_lines(corpus(rows)).collect()}
-    assert got[1] == rows[0][1].replace("\n\n", "\n") and got[3] == rows[2][1]
-    assert [x for x in got[2].split("\n") if x] == ["stock line", "own", "z"]
-    found = repeated_lines(corpus(rows)).collect()
-    assert len(found) == 9 and {(r["doc_id"], r["kept_doc_id"]) for r in found} == {(2, 1)}
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(corpus(rows)).collect()}
+    assert got == dict(rows) | {2: "stock line\nown\n\nz"}
+    (found,) = repeated_passages(corpus(rows)).collect()
+    assert (found["doc_id"], found["kept_doc_id"], found["n_words"]) == (2, 1, 63)
+
+
+def test_passages_inside_lines_match_direct_search(spark, corpus):
+    rnd = random.Random(5)
+    words = [f"w{k}" for k in range(400)] + ["é", "ß"]
+    shared = [rnd.choices(words, k=rnd.randrange(50, 90)) for _ in range(6)]
+    rows = []
+    for i in range(120):
+        parts = [rnd.choices(words, k=rnd.randrange(5, 60)) for _ in range(3)]
+        if i % 2:
+            parts.insert(rnd.randrange(4), rnd.choice(shared))
+        rows.append((i, " ".join(w.title() if i % 3 else w for part in parts for w in part)))
+    rows.append((500, " ".join(rnd.choices(words, k=200_000)) + " " + " ".join(shared[0])))
+    seen: set[tuple] = set()
+    repeated = {}
+    for i, text in rows:
+        own = words_of(text.encode())
+        runs = [tuple(own[k : k + 50]) for k in range(len(own) - 49)]
+        repeated[i] = {w for k, run in enumerate(runs) if run in seen for w in range(k, k + 50)}
+        seen |= set(runs)
+    assert sum(map(bool, repeated.values())) > 50
+    cut = {i: set() for i, _ in rows}
+    for r in repeated_passages(corpus(rows)).collect():
+        text = dict(rows)[r["doc_id"]]
+        before = len(words_of(text[: r["start_char"]].encode()))
+        cut[r["doc_id"]] |= set(range(before, before + r["n_words"]))
+        assert len(words_of(text[r["start_char"] : r["end_char"]].encode())) == r["n_words"]
+    for i, gone in cut.items():
+        assert gone <= repeated[i] and len(gone) >= 0.5 * len(repeated[i])

@@ -38,11 +38,11 @@ def test_copies_stay_near_targets_and_repeat(spark):
     rnd = random.Random(3)
     rows = [(i, "hot" if i % 3 else f"s{i % 7}", int(rnd.paretovariate(1.5) * 50)) for i in range(6000)]
     df = spark.createDataFrame(rows, "doc_id long, source string, size long")
-    mixed = with_copies(df, group_rows=500)
+    mixed = with_copies(df)
     per_source = mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken"))
     for r in per_source.collect():
         assert r["taken"] == pytest.approx(r["target"], rel=0.08)
-    again = with_copies(df.repartition(3), group_rows=500)
+    again = with_copies(df.repartition(3))
     assert mixed.agg(F.max("copies")).first()[0] <= 3
     assert sorted(mixed.collect()) == sorted(again.select(mixed.columns).collect())
 

@@ -50,8 +50,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that repeat an earlier document's line, with their offsets and the kept copy."""
-    return passages.repeated_lines(read_table(spark, folder, "documents")).drop("text_hash")
+    """Passages whose words all stand in earlier places too, with their offsets and the kept copy."""
+    return passages.repeated_passages(read_table(spark, folder, "documents")).drop("text_hash")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,9 @@
 Each source's words are summed, its target divided by that sum is its
 repetition rate, and every document is emitted ``floor(rate)`` times plus one
 more time with probability equal to the rate's fraction. The draws are seeded
-by hashes, so reruns agree. Inside small groups of documents of similar
-standing the draws share one random number (systematic sampling): every
-document keeps exactly its probability, while the words taken from a source
-stay near its target even if it has few documents.
+hashes, so reruns agree. A document gets its extra copy if it draws less than its
+source's limit; the limit is set from the words that the draws below it add up to,
+so the words taken stay near the target even in a source of few documents.
 """
 
 from __future__ import annotations
@@ -16,11 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.llm.tables import stored
+
 WEIGHTS = (1, 2, 3)
 #: No source is repeated more often than this.
 MAX_REPEATS = 3
-#: Documents per group of shared draws; large sources are spread over many.
-GROUP_ROWS = 5_000
+#: Different numbers a document can draw, which bounds the sums kept per source.
+DRAWS = 1 << 16
 SEED = 7
 
 
@@ -32,14 +33,14 @@ def word_count(text: Column) -> Column:
 def source_targets(
     sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: float = MAX_REPEATS
 ) -> DataFrame:
-    """One row per source: ``source``, ``source_size``, ``documents``, ``target``.
+    """One row per source: ``source``, ``source_size``, ``target``.
 
     Sources in code-point order, null last, take the ``weights`` in turn and
     share the size of all. A target stops at ``max_repeats`` times its
     source's size; what is left is shared again by weight until none is above.
     Only this table of one row per source is ordered as a whole.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.array(*(F.lit(float(w)) for w in weights))[place % len(weights)]
     cap = (max_repeats * F.col("source_size")).cast("double")
@@ -58,39 +59,52 @@ def source_targets(
         .withColumn("cap", cap)
         .withColumn("capped", left / weight_left * F.col("weight") >= F.col("cap"))
         .withColumn("target", F.when(F.col("capped"), F.col("cap")).otherwise(share))
-        .select("source", "source_size", "documents", "target")
+        .select("source", "source_size", "target")
+    )
+
+
+def source_rates(
+    sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: float = MAX_REPEATS
+) -> DataFrame:
+    """One row per source: ``of_source``, ``source_size``, ``target``, ``repeats`` of
+    every document, and ``limit``: documents that draw a lower number get one more copy.
+
+    ``sized`` has ``source``, ``size`` and ``draw``. The limit is where the words of the
+    documents below it come nearest to what the whole repeats leave open.
+    """
+    drawn = sized.groupBy("source", "draw").agg(F.sum("size").alias("size"))
+    targets = source_targets(drawn, weights, max_repeats).withColumnRenamed("source", "of_source")
+    rate = F.when(F.col("source_size") > 0, F.try_divide("target", "source_size")).otherwise(F.lit(1.0))
+    below = F.sum("size").over(Window.partitionBy("source").orderBy("draw"))
+    left = (F.col("rate") - F.col("repeats")) * F.col("source_size")
+    nobody = F.struct(left.alias("off"), F.lit(0).cast("long").alias("limit"))
+    upto = F.struct(F.abs(F.col("below") - left).alias("off"), (F.col("draw") + 1).alias("limit"))
+    return (
+        drawn.withColumn("below", below)
+        .join(targets, F.col("source").eqNullSafe(F.col("of_source")))
+        .withColumn("rate", rate)
+        .withColumn("repeats", F.floor("rate"))
+        .groupBy("of_source", "source_size", "target", "repeats")
+        .agg(F.min(F.least(nobody, upto))["limit"].alias("limit"))
     )
 
 
 def with_copies(
-    sized: DataFrame,
-    weights: Sequence[float] = WEIGHTS,
-    max_repeats: float = MAX_REPEATS,
-    seed: int = SEED,
-    group_rows: int = GROUP_ROWS,
+    sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: float = MAX_REPEATS, seed: int = SEED
 ) -> DataFrame:
     """Adds ``source_size``, ``target`` and ``copies`` to rows of ``doc_id,
     source, size`` and any further columns but these.
 
     A document without words is repeated like the others of its source; in a
-    source without any words the rate is one.
+    source without any words the rate is one. The rates are stored first, so rows
+    stay where they are while the table of sources is small enough to broadcast.
     """
-    targets = source_targets(sized, weights, max_repeats).withColumnRenamed("source", "of_source")
-    rate = F.when(F.col("source_size") > 0, F.try_divide("target", "source_size")).otherwise(F.lit(1.0))
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
-    part = F.pmod(F.col("draw"), F.ceil(F.col("documents") / group_rows))
-    group = Window.partitionBy("source", "part").orderBy("size", "draw")
-    start = F.pmod(F.xxhash64(F.lit(seed), F.lit("start"), "source", "part"), F.lit(1 << 40)) / float(1 << 40)
-    fraction = F.col("rate") - F.floor("rate")
-    extra = F.floor(F.col("place") * fraction + start) - F.floor((F.col("place") - 1) * fraction + start)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(DRAWS))
+    rates = stored(source_rates(sized.select("source", "size", draw.alias("draw")), weights, max_repeats), "source-rates")
     return (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-        .withColumn("rate", rate)
-        .withColumn("draw", draw)
-        .withColumn("part", part)
-        .withColumn("place", F.row_number().over(group))
-        .withColumn("copies", (F.floor("rate") + extra).cast("int"))
-        .drop("of_source", "documents", "rate", "draw", "part", "place")
+        sized.join(rates, F.col("source").eqNullSafe(F.col("of_source")))
+        .withColumn("copies", (F.col("repeats") + (draw < F.col("limit")).cast("int")).cast("int"))
+        .drop("of_source", "repeats", "limit")
     )
 
 

@@ -37,14 +37,15 @@ CLASSES = {
 #: Insults known before any label is seen.
 INSULTS = "idiot moron scum imbecile bastard"
 
-#: Most entries of a learnt lexicon; a bound for what is broadcast.
-MAX_LEXICON = 5_000
 #: Toxic documents must use an entry this many times more often than others.
 MIN_ODDS = 10.0
 #: Least likelihood ratio of an entry; chance reaches it once in about 16,000 terms.
+#: The labelled sample is bounded, and with it the number of entries that pass.
 MIN_EVIDENCE = 16.0
 _STEMS = (4, 5, 6, 7)
 _FLUSH = 300_000
+#: Words a worker remembers with their weight.
+_REMEMBERED = 50_000
 _CLAUSE = re.compile(rb"[.!?;:\n]+")
 
 #: (state, class read) -> (state, class written, weight); a missing entry
@@ -108,7 +109,7 @@ class Lexicon(dict):
 
     def __missing__(self, word: bytes) -> float:
         weight = max(self.entries.get(t, 0.0) for t in terms(word))
-        if len(self) > _FLUSH:
+        if len(self) > _REMEMBERED:
             self.clear()
         self[word] = weight = weight or float(self.classes.get(word) == "threat")
         return weight
@@ -184,7 +185,6 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_lexicon(
     rows: DataFrame,
-    max_entries: int = MAX_LEXICON,
     min_odds: float = MIN_ODDS,
     min_evidence: float = MIN_EVIDENCE,
 ) -> Lexicon:
@@ -213,8 +213,6 @@ def learn_lexicon(
     found = (
         counts.select("term", odds.alias("odds"), (2 * (part("toxic", share) + part("clean", 1 - share))).alias("evidence"))
         .where((F.col("odds") >= min_odds) & (F.col("evidence") >= min_evidence))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_entries)
         .collect()
     )
     return Lexicon({bytes(r["term"]): math.log(r["odds"]) / math.log(min_odds) for r in found})
