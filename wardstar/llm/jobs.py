@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm import brown, decontaminate, extract, line_runs, merkle, mixing, passages, quality, simhash, toxicity
+from wardstar.llm import brown, decontaminate, exact, extract, line_runs, merkle, mixing, passages, quality, simhash, toxicity
 from wardstar.llm.tables import read_table
 
 
@@ -54,6 +54,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passages.repeated_passages(read_table(spark, folder, "documents")).drop("text_hash")
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, which copy of its text stays, and how many there are."""
+    return exact.exact_duplicates(read_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document from the rule ensemble."""
     return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
