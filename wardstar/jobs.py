@@ -133,6 +133,13 @@ def readmission_episode_chains(spark: SparkSession, folder: str) -> DataFrame:
     return readmission.readmission_episodes(_src(spark, folder, "encounters")["encounters"])
 
 
+def inpatient_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous inpatient periods per patient, and readmissions between them."""
+    from wardstar.operators.periods import inpatient_periods as periods
+
+    return periods(_src(spark, folder, "encounters")["encounters"])
+
+
 # Business questions, normalized form --------------------------------------
 
 
@@ -543,3 +550,29 @@ def claim_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
     from wardstar.plans.reports import claim_status_by_month as report
 
     return report(_src(spark, folder, "billing")["billing"])
+
+
+def time_to_readmission(spark: SparkSession, folder: str) -> DataFrame:
+    """Per specialty and day after discharge, the share of stays not yet readmitted."""
+    from wardstar.plans.follow_up import time_to_readmission as report
+
+    return report(**_src(spark, folder, "encounters", "patients", "providers", "specialties", "departments"))
+
+
+def patient_retention_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients per quarter and how many return, from stored monthly summaries."""
+    from wardstar.plans.follow_up import monthly_patient_sketches
+    from wardstar.plans.follow_up import patient_retention_by_quarter as report
+    from wardstar.session import scratch_path
+
+    path = scratch_path(spark, "monthly-patients")
+    monthly_patient_sketches(_src(spark, folder, "encounters")["encounters"]).write.parquet(path)
+    return report(spark.read.parquet(path))
+
+
+def outstanding_claims_estimate(spark: SparkSession, folder: str, known_before: str = "2025-07-01") -> DataFrame:
+    """Per admission month, allowed amounts known so far and expected in the end."""
+    from wardstar.plans.follow_up import outstanding_claims_estimate as report
+
+    s = _src(spark, folder, "encounters", "billing")
+    return report(s["encounters"], s["billing"], known_before)
