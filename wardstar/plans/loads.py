@@ -48,12 +48,19 @@ def check_and_log(
     dim_patient: DataFrame,
     job_name: str,
     malformed: DataFrame | None = None,
+    touched: DataFrame | None = None,
 ) -> None:
     """Log the findings on a written fact under its run.
 
-    Raises :class:`LoadFailed` when a fact row's patient key has no patient
-    dimension row.
+    ``touched`` (distinct ``encounter_id``) limits them to the encounters a
+    refresh worked on. Raises :class:`LoadFailed` when any fact row's patient key
+    has no patient dimension row; such rows are always logged.
     """
+    whole_fact = fact
+    if touched is not None:
+        orphans = fact.join(dim_patient.select("patient_key"), "patient_key", "left_anti")
+        touched = touched.union(orphans.select("encounter_id")).distinct()
+        encounters, fact = (df.join(touched, "encounter_id", "left_semi") for df in (encounters, fact))
     found = quality.findings(encounters, fact, dim_patient, malformed)
     positions = encounters.select(F.col("encounter_id").alias("position"))
     if malformed is not None:
@@ -63,8 +70,12 @@ def check_and_log(
         bounds_from=positions,
     )
     publish.append_error_log(rows, root, run_id)
-    orphans = fact.join(dim_patient.select("patient_key"), "patient_key", "left_anti")
-    if not orphans.isEmpty():
+    require_patients(whole_fact, dim_patient, run_id)
+
+
+def require_patients(fact: DataFrame, dim_patient: DataFrame, run_id: str) -> None:
+    """Raise :class:`LoadFailed` when a fact row refers to an unknown patient key."""
+    if not fact.join(dim_patient.select("patient_key"), "patient_key", "left_anti").isEmpty():
         raise LoadFailed(f"run {run_id}: fact rows reference unknown patient keys; not published")
 
 

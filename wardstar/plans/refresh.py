@@ -3,9 +3,10 @@
 ``warehouse_daily_refresh`` brings the published warehouse up to date with
 the sources in one run, in this order: late billing, dimension versions and
 reference dimensions, fact upserts, bridge replacement, checks, publish. The
-run writes every table into a new run folder and publishes only after the
-orphan check passes, so a stop at any point leaves the previous warehouse in
-place and a rerun starts from it again.
+run writes into a new run folder and publishes only after the orphan check
+passes, so a stop at any point leaves the previous warehouse in place and a
+rerun starts from it again. Of the fact, only the months with changed rows are
+written; the others stay in the runs that hold them.
 
 Change feeds are applied above a watermark: the largest change id already
 applied is stored with each run (``_state``), so rerunning a refresh, or
@@ -13,20 +14,24 @@ running it twice, never applies a change twice.
 
 ``claim_feed_refresh`` applies corrected and voided claims. The claims that
 result are stored with the warehouse (``claims``) and take precedence over the
-source's in every later refresh.
+source's in every later refresh. ``backfill_months`` bills chosen months anew and
+leaves all others as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstar.operators import incremental as inc
 from wardstar.operators.facts import bridge_diagnoses, bridge_procedures
-from wardstar.plans.loads import check_and_log
+from wardstar.plans.loads import check_and_log, require_patients
 from wardstar.plans.warehouse import DIMENSION_TABLES, WAREHOUSE_TABLES
 from wardstar.schemas import FACT_COLUMNS, SOURCE_SCHEMAS
+from wardstar.session import materialize
 from wardstar.sources import publish
 from wardstar.sources.tables import read_if_present
 
@@ -162,6 +167,28 @@ def refresh_bridges(
     }
 
 
+def changed_facts(prior: DataFrame, refreshed: DataFrame, run_ts: Column) -> DataFrame:
+    """The refreshed fact rows that are new or whose values changed, stored.
+
+    Refreshes stamp every row they work on with ``run_ts``; most of them come out
+    as they were and needn't be written again.
+    """
+    values = [c for c in FACT_COLUMNS if c not in ("load_date", "last_updated")]
+    stamped = refreshed.where(F.col("last_updated") == run_ts)
+    before = prior.select("encounter_id", F.struct(*values).alias("__before"))
+    differs = ~F.struct(*values).eqNullSafe(F.col("__before"))
+    return materialize(stamped.join(before, "encounter_id", "left").where(differs).select(*FACT_COLUMNS))
+
+
+def _publish_fact_changes(
+    spark: SparkSession, root: str, run_id: str, prior_run: publish.Run, changed: DataFrame
+) -> publish.Run:
+    """Write the months of the ``changed`` fact rows; the run as readers will see its fact."""
+    reused = publish.write_changed_partitions(
+        spark, root, run_id, prior_run, "fact_encounters", changed, "encounter_id")
+    return publish.Run(run_id, reused)
+
+
 def warehouse_daily_refresh(
     spark: SparkSession,
     src: dict[str, DataFrame],
@@ -175,7 +202,7 @@ def warehouse_daily_refresh(
     the published fact after the run. ``malformed`` are extract lines set aside
     while reading ``src``; they are logged with the run's findings."""
     prior_run = publish.require_run(spark, root)
-    prior = {n: publish.read_run_table(spark, root, prior_run.home(n), n) for n in WAREHOUSE_TABLES}
+    prior = {n: publish.read_table(spark, root, prior_run, n) for n in WAREHOUSE_TABLES}
     src = {**src, "billing": stored_claims(spark, root, prior_run, src["billing"]).where(~F.col("is_void"))}
     prior["fact_encounters"] = prior["fact_encounters"].select(*FACT_COLUMNS)
     patient_mark, provider_mark = read_state(spark, root, prior_run)
@@ -191,8 +218,9 @@ def warehouse_daily_refresh(
     for n in DIMENSION_TABLES:
         publish.write_table(tables[n], root, run_id, n)
     written = {n: publish.read_run_table(spark, root, run_id, n) for n in DIMENSION_TABLES}
-    publish.write_table(tables["fact_encounters"], root, run_id, "fact_encounters")
-    fact = publish.read_run_table(spark, root, run_id, "fact_encounters", FACT_COLUMNS)
+    changed = changed_facts(prior["fact_encounters"], tables["fact_encounters"], run_ts)
+    run = _publish_fact_changes(spark, root, run_id, prior_run, changed)
+    fact = publish.read_table(spark, root, run, "fact_encounters", FACT_COLUMNS)
     bridges = refresh_bridges(prior, src, fact, written, since)
     for n, df in bridges.items():
         publish.write_table(df, root, run_id, n)
@@ -207,8 +235,9 @@ def warehouse_daily_refresh(
     )
     marks.write.parquet(publish.run_path(root, run_id, STATE_TABLE))
 
-    check_and_log(spark, root, run_id, src["encounters"], fact, written["dim_patient"], job_name, malformed)
-    publish.mark_published(spark, root, run_id, {CLAIMS_TABLE: prior_run.home(CLAIMS_TABLE)})
+    touched = inc.changed_encounters(src["encounters"], since).select("encounter_id").union(changed.select("encounter_id"))
+    check_and_log(spark, root, run_id, src["encounters"], fact, written["dim_patient"], job_name, malformed, touched)
+    publish.mark_published(spark, root, run_id, run.reused | prior_run.kept([CLAIMS_TABLE]))
     return fact
 
 
@@ -219,8 +248,8 @@ def claim_feed_refresh(
     ``root``; returns the published fact after the run.
 
     No date decides what is late: every encounter that a changed claim left or
-    joined gets its billing measures recomputed. Only the fact and the claims
-    are written; the run refers to the earlier one for all other tables.
+    joined gets its billing measures recomputed. Only the claims and the months
+    of changed facts are written; all else stays in the earlier runs.
     """
     prior_run = publish.require_run(spark, root)
     run_id = publish.new_run_id()
@@ -228,13 +257,34 @@ def claim_feed_refresh(
     publish.write_table(inc.apply_claim_updates(before, updates), root, run_id, CLAIMS_TABLE)
     after = publish.read_run_table(spark, root, run_id, CLAIMS_TABLE)
 
-    prior_fact = publish.read_run_table(
-        spark, root, prior_run.home("fact_encounters"), "fact_encounters", FACT_COLUMNS)
+    prior_fact = publish.read_table(spark, root, prior_run, "fact_encounters", FACT_COLUMNS)
     touched = inc.rebilled_encounters(before, after, updates)
     run_ts = F.lit(publish.run_timestamp(run_id))
-    fact = inc.rebill(prior_fact, after.where(~F.col("is_void")), touched, run_ts)
-    publish.write_table(fact, root, run_id, "fact_encounters")
-
+    billed = inc.rebill(prior_fact, after.where(~F.col("is_void")), touched, run_ts)
+    run = _publish_fact_changes(spark, root, run_id, prior_run, changed_facts(prior_fact, billed, run_ts))
     kept = [t for t in (*WAREHOUSE_TABLES, STATE_TABLE) if t != "fact_encounters"]
-    publish.mark_published(spark, root, run_id, {t: prior_run.home(t) for t in kept})
-    return publish.read_run_table(spark, root, run_id, "fact_encounters", FACT_COLUMNS)
+    publish.mark_published(spark, root, run_id, run.reused | prior_run.kept(kept))
+    return publish.read_table(spark, root, run, "fact_encounters", FACT_COLUMNS)
+
+
+def backfill_months(
+    spark: SparkSession, claims: DataFrame, root: str, months: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Bill the facts admitted in ``months`` (year, month) anew from ``claims``;
+    returns the published fact after the run.
+
+    Only these months are read and written. A claim that has moved to an encounter
+    of another month is missing until that month is reloaded too.
+    """
+    prior_run = publish.require_run(spark, root)
+    run_id = publish.new_run_id()
+    run_ts = F.lit(publish.run_timestamp(run_id))
+    chosen = F.struct("encounter_year", "encounter_month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])
+    facts = publish.read_table(spark, root, prior_run, "fact_encounters", FACT_COLUMNS).where(chosen)
+    billed = inc.rebill(facts, claims, facts.select("encounter_id"), run_ts)
+    changed = changed_facts(facts, billed, run_ts)
+    require_patients(changed, publish.read_table(spark, root, prior_run, "dim_patient"), run_id)
+    run = _publish_fact_changes(spark, root, run_id, prior_run, changed)
+    kept = [t for t in (*WAREHOUSE_TABLES, STATE_TABLE, CLAIMS_TABLE) if t != "fact_encounters"]
+    publish.mark_published(spark, root, run_id, run.reused | prior_run.kept(kept))
+    return publish.read_table(spark, root, run, "fact_encounters", FACT_COLUMNS)

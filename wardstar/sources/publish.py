@@ -13,7 +13,9 @@ or the new set of tables, never a mix. A failed or interrupted run leaves a
 folder nobody points to; rerunning writes a new folder. Nothing is deleted.
 
 A run that changes only some tables writes those and names, in ``reused``,
-the earlier run that holds each of the others.
+the earlier run that holds each of the others. The same goes for the months of a
+partitioned table: a run writes the months it changes, and readers take every
+month from the run that wrote it last.
 
 Findings are stored with their run. Readers of the log see those of published
 runs and the blocking ones of failed runs, so a stopped run that is started
@@ -24,7 +26,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +55,8 @@ _LOG_SCHEMA = T.StructType([*ERROR_LOG_SCHEMA.fields, T.StructField("run_id", T.
 
 @dataclass(frozen=True)
 class Run:
-    """A published run and, per table it did not write itself, the run that did."""
+    """A published run and, per table or partition (``table/partition``) it did
+    not write itself, the run that did."""
 
     run_id: str
     reused: dict[str, str] = field(default_factory=dict)
@@ -59,6 +64,15 @@ class Run:
     def home(self, table: str) -> str:
         return self.reused.get(table, self.run_id)
 
+    def parts(self, table: str) -> dict[str, str]:
+        """Partitions of ``table`` held by other runs than its home."""
+        return {name.split("/", 1)[1]: run for name, run in self.reused.items() if name.startswith(f"{table}/")}
+
+    def kept(self, tables: Iterable[str]) -> dict[str, str]:
+        """What a later run names as reused to keep ``tables`` as they are."""
+        names = set(tables)
+        return {t: self.home(t) for t in names} | {n: r for n, r in self.reused.items() if n.split("/")[0] in names}
+
 
 def new_run_id() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -104,6 +118,46 @@ def read_run_table(spark: SparkSession, root: str, run_id: str, table: str, colu
     return df.select(*columns) if columns else df
 
 
+def read_table(spark: SparkSession, root: str, run: Run, table: str, columns=None) -> DataFrame:
+    """A table as a published run shows it, with its partitions from several runs."""
+    df = read_run_table(spark, root, run.home(table), table)
+    moved: dict[str, list[str]] = {}
+    for part, home in run.parts(table).items():
+        moved.setdefault(home, []).append(part)
+    for home, parts in moved.items():
+        base = run_path(root, home, table)
+        df = df.unionByName(spark.read.option("basePath", base).parquet(*(f"{base}/{part}" for part in parts)))
+    return df.select(*columns) if columns else df
+
+
+def write_changed_partitions(
+    spark: SparkSession, root: str, run_id: str, prior: Run, table: str, changed: DataFrame, key: str
+) -> dict[str, str]:
+    """Write the partitions of a table that ``changed`` rows fall into: those rows,
+    and the prior run's rows of the same partitions with another ``key``.
+
+    Returns what the new run reuses of the table. A changed row stays in its
+    partition; ``changed`` is read several times, so it should be stored.
+    """
+    columns = PARTITION_COLUMNS[table]
+
+    def partitions(df: DataFrame) -> set[tuple]:
+        return {tuple(row) for row in df.select(*columns).distinct().collect()}
+
+    touched = partitions(changed)
+    if not touched:
+        return prior.kept([table])
+    before = read_table(spark, root, prior, table)
+    inside = reduce(
+        lambda a, b: a | b, (reduce(lambda a, b: a & b, (F.col(c) == v for c, v in zip(columns, part))) for part in touched)
+    )
+    same_place = before.where(inside).join(changed.select(key), key, "left_anti")
+    write_table(same_place.unionByName(changed), root, run_id, table)
+    held = prior.parts(table)
+    names = ("/".join(f"{c}={v}" for c, v in zip(columns, part)) for part in partitions(before) - touched)
+    return {f"{table}/{name}": held.get(name, prior.home(table)) for name in names}
+
+
 def mark_published(spark: SparkSession, root: str, run_id: str, reused: dict[str, str] | None = None) -> None:
     """Make ``run_id`` the current warehouse (one appended row). ``reused``
     names the run that holds each table ``run_id`` did not write."""
@@ -130,7 +184,7 @@ def require_run(spark: SparkSession, root: str) -> Run:
 
 
 def read_published(spark: SparkSession, root: str, table: str, columns=None) -> DataFrame:
-    return read_run_table(spark, root, require_run(spark, root).home(table), table, columns)
+    return read_table(spark, root, require_run(spark, root), table, columns)
 
 
 def append_error_log(rows: DataFrame, root: str, run_id: str) -> None:
