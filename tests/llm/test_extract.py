@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -67,3 +69,15 @@ def test_composed_pages_have_both_labels():
     vectors, labels = zip(*PageSampler([]).batch(40))
     assert 0.2 < np.concatenate(labels).mean() < 0.9
     assert all(len(v) == len(y) for v, y in zip(vectors, labels))
+
+
+def test_very_long_page_is_labelled_as_if_alone():
+    html = ["<nav><a href=x>Home</a></nav><article>" + "".join(f"<p>part {i} of page</p>" for i in range(n)) + "</article>" for n in [20_000, *range(255)]]
+    pages, net = [blocks_of(h) for h in html], BlockLabeller()
+    tracemalloc.start()
+    together = net.label(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(labels) for labels in together] == [len(p) for p in pages] and peak < 400e6
+    for i in (0, 1, 200):
+        assert (together[i] == net.label([pages[i]])[0]).all()

@@ -31,6 +31,8 @@ STEPS, BATCH, HIDDEN = 250, 16, 16
 _PATH_DIMS, _WORD_DIMS = 96, 24
 _DIMS = _PATH_DIMS + _WORD_DIMS + 3
 _TOGETHER = 256
+#: Blocks labelled at once, padding included (about 5 KB each); a longer page goes alone.
+_BLOCKS = 20_000
 _PARTS = 1_000_000_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -176,8 +178,9 @@ class BlockLabeller:
         self.weights["out"] = rnd.normal(0, 0.2, 2 * hidden).astype(np.float32)
         self.weights["out_bias"] = np.zeros(1, np.float32)
 
-    def _run(self, way: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each block, read from left to right or the other way."""
+    def _run(self, way: str, x: np.ndarray, mask: np.ndarray, training: bool) -> tuple[np.ndarray, list]:
+        """States after each block, read from left to right or the other way, and
+        what training needs of every step."""
         n, length, _ = x.shape
         h = c = np.zeros((n, self.hidden), np.float32)
         states, steps = np.zeros((n, length, self.hidden), np.float32), []
@@ -188,7 +191,8 @@ class BlockLabeller:
             g = np.tanh(gates[:, 3 * self.hidden :])
             new_c, on = f * c + i * g, mask[:, t, None]
             tanh_c = np.tanh(new_c)
-            steps.append((t, h, c, i, f, o, g, tanh_c, on))
+            if training:
+                steps.append((t, h, c, i, f, o, g, tanh_c, on))
             h, c = on * (o * tanh_c) + (1 - on) * h, on * new_c + (1 - on) * c
             states[:, t] = h
         return states, steps
@@ -208,15 +212,15 @@ class BlockLabeller:
         flat = d_gates.reshape(-1, 4 * self.hidden)
         return {f"{way}_in": x.reshape(len(flat), -1).T @ flat, f"{way}_state": d_state, f"{way}_bias": flat.sum(0)}
 
-    def probabilities(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        forth, a = self._run("forth", x, mask)
-        back, b = self._run("back", x, mask)
+    def probabilities(self, x: np.ndarray, mask: np.ndarray, training: bool = False) -> tuple[np.ndarray, np.ndarray, list]:
+        forth, a = self._run("forth", x, mask, training)
+        back, b = self._run("back", x, mask, training)
         both = np.concatenate([forth, back], axis=2)
         return _sigmoid(both @ self.weights["out"] + self.weights["out_bias"]), both, [a, b]
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross-entropy per block."""
-        p, both, (a, b) = self.probabilities(x, mask)
+        p, both, (a, b) = self.probabilities(x, mask, training=True)
         d = ((p - labels) * mask / mask.sum()).astype(np.float32)
         d_states = d[:, :, None] * self.weights["out"]
         out = {"out": (both * d[:, :, None]).sum((0, 1)), "out_bias": d.sum(keepdims=True)[0]}
@@ -242,8 +246,10 @@ class BlockLabeller:
         """For each page, which of its blocks belong to the article."""
         out: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-        for at in range(0, len(order), _TOGETHER):
-            some = order[at : at + _TOGETHER]
+        while order:
+            # The last page is the longest; shorter ones join it while all fit.
+            n = max(1, _BLOCKS // len(pages[order[-1]]))
+            order, some = order[:-n], order[-n:]
             p = self.probabilities(*padded([block_vectors(pages[i]) for i in some]))[0]
             for i, row in zip(some, p):
                 out[i] = row[: len(pages[i])] > 0.5
@@ -343,6 +349,10 @@ def main_text(html: Column, labeller: BlockLabeller) -> Column:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for every row of ``pages``; null html counts as empty."""
+    """``page_id, url, text, n_chars`` for every row of ``pages``.
+
+    Null html counts as empty, and an empty page has an empty text. Repeated rows
+    get the same text. Pages are read whole, however long they are.
+    """
     text = main_text(F.col("html"), train_labeller(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
