@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstar.operators import dimensions as dim
 from wardstar.operators import facts, readmission
 from wardstar.plans import normalized, star
-from wardstar.plans.warehouse import AS_OF, build_dimensions, build_star
+from wardstar.plans.warehouse import AS_OF, build_bridges, build_dimensions
 from wardstar.sources.tables import read_sources
 
 FACT_SOURCES = (
@@ -25,8 +25,14 @@ def _src(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     return read_sources(spark, folder, names)
 
 
-def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return build_star(spark, _src(spark, folder, *FACT_SOURCES))
+def _bridges(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Both bridges and the dimensions. Bridges need to know which encounters are
+    loaded, not what the fact says about them, so no fact is built."""
+    src = _src(spark, folder, *FACT_SOURCES)
+    dims = build_dimensions(spark, src)
+    loaded = facts.keyed_encounters(src["encounters"], dims)
+    loaded = loaded.select("encounter_id", loaded["encounter_id"].alias("encounter_key"))
+    return dims | build_bridges(src, loaded, dims)
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,11 +128,11 @@ def fact_encounters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bridge_encounter_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder)["bridge_encounter_diagnoses"]
+    return _bridges(spark, folder)["bridge_encounter_diagnoses"]
 
 
 def bridge_encounter_procedures(spark: SparkSession, folder: str) -> DataFrame:
-    return _star(spark, folder)["bridge_encounter_procedures"]
+    return _bridges(spark, folder)["bridge_encounter_procedures"]
 
 
 def readmission_episode_chains(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +181,7 @@ def monthly_encounters_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_code_pairs_star(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _star(spark, folder)
+    wh = _bridges(spark, folder)
     return star.top_code_pairs_star(
         wh["bridge_encounter_diagnoses"], wh["bridge_encounter_procedures"],
         wh["dim_diagnosis"], wh["dim_procedure"],
@@ -199,21 +205,26 @@ def source_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit(_src(spark, folder, *FACT_SOURCES))
 
 
-def negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
+def negative_amounts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Facts with a negative allowed total, after a load that logs each as a warning."""
     from wardstar.operators.quality import negative_amounts as check
 
-    return check(_fact(spark, folder))
+    return check(warehouse_full_load(spark, folder, root))
 
 
-def discharge_before_admission(spark: SparkSession, folder: str) -> DataFrame:
+def discharge_before_admission(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Facts discharged before admission, after a load that logs each as a warning."""
     from wardstar.operators.quality import discharge_before_admission as check
 
-    return check(_fact(spark, folder))
+    return check(warehouse_full_load(spark, folder, root))
 
 
-def missing_data_triage(spark: SparkSession, folder: str) -> DataFrame:
+def missing_data_triage(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """What a load does with every source encounter, after one that logs the skipped
+    ones as errors and the unbilled ones as warnings."""
     from wardstar.operators.quality import missing_data_triage as triage
 
+    warehouse_full_load(spark, folder, root)
     return triage(_src(spark, folder, *FACT_SOURCES))
 
 
