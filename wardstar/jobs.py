@@ -414,6 +414,31 @@ def claim_feed_refresh(spark: SparkSession, folder: str, root: str | None = None
         "encounter_id", "total_claim_amount", "total_allowed_amount", "billing_count", "last_updated")
 
 
+def skipped_encounter_recovery(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Retry the encounters that the warehouse at ``root`` lacks (loaded afresh when
+    not given), after its patients and providers were brought up to date."""
+    from wardstar.plans.recovery import recover_skipped
+    from wardstar.session import scratch_path
+
+    target = root or scratch_path(spark, "warehouse")
+    if root is None:
+        warehouse_full_load(spark, folder, target)
+    return recover_skipped(spark, _src(spark, folder, *FACT_SOURCES, "patient_updates", "provider_updates"), target)
+
+
+def research_extract(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """The encounter fact without identities. Extracts made with one ``secret`` share
+    their person codes; without one, a random secret is used and forgotten."""
+    import secrets
+
+    from wardstar.plans.research import research_extract as extract
+
+    src = _src(spark, folder, *FACT_SOURCES)
+    dims = build_dimensions(spark, src)
+    key = secrets.token_bytes(32) if secret is None else secret.encode()
+    return extract(facts.fact_encounters(src, dims, AS_OF), dims["dim_patient"], key)
+
+
 # Reports --------------------------------------------------------------------
 
 

@@ -108,6 +108,22 @@ def read_state(spark: SparkSession, root: str, run: publish.Run) -> tuple[int |
     return (row["patient_change_id"], row["provider_change_id"]) if row else (None, None)
 
 
+def write_state(
+    spark: SparkSession, src: dict[str, DataFrame], root: str, run_id: str, patient_mark: int | None, provider_mark: int | None
+) -> None:
+    """Store the largest change ids of both feeds with a run that applied them;
+    an empty feed leaves the earlier mark."""
+    marks = spark.createDataFrame([(None, None)], _STATE_SCHEMA).select(
+        F.coalesce(
+            src["patient_updates"].agg(F.max("change_id")).scalar(), F.lit(patient_mark).cast("long")
+        ).alias("patient_change_id"),
+        F.coalesce(
+            src["provider_updates"].agg(F.max("change_id")).scalar(), F.lit(provider_mark).cast("long")
+        ).alias("provider_change_id"),
+    )
+    marks.write.parquet(publish.run_path(root, run_id, STATE_TABLE))
+
+
 def pending_changes(changes: DataFrame, since, watermark: int | None) -> DataFrame:
     """Change rows not yet applied: above the watermark when one is stored,
     else dated on or after ``since``."""
@@ -225,15 +241,7 @@ def warehouse_daily_refresh(
     for n, df in bridges.items():
         publish.write_table(df, root, run_id, n)
 
-    marks = spark.createDataFrame([(None, None)], _STATE_SCHEMA).select(
-        F.coalesce(
-            src["patient_updates"].agg(F.max("change_id")).scalar(), F.lit(patient_mark).cast("long")
-        ).alias("patient_change_id"),
-        F.coalesce(
-            src["provider_updates"].agg(F.max("change_id")).scalar(), F.lit(provider_mark).cast("long")
-        ).alias("provider_change_id"),
-    )
-    marks.write.parquet(publish.run_path(root, run_id, STATE_TABLE))
+    write_state(spark, src, root, run_id, patient_mark, provider_mark)
 
     touched = inc.changed_encounters(src["encounters"], since).select("encounter_id").union(changed.select("encounter_id"))
     check_and_log(spark, root, run_id, src["encounters"], fact, written["dim_patient"], job_name, malformed, touched)
