@@ -9,8 +9,9 @@ own and fit in a bounded table. Every other word keeps its count and class in a
 distributed table that is joined to the texts, so the vocabulary may grow without
 limit. Texts are tokenised once and stored as word numbers; all later passes
 are array operations on those. Exchange clustering starts with the most
-frequent units; every other word then moves to the class that suits its own
-neighbours best. Only words that never occur in training are read as their ending.
+frequent units, one at a time, and goes on with all units at once, in passes over
+the texts, until the likelihood stops rising. Every other word then moves to the
+class that suits its own neighbours best. Only words that never occur in training are read as their ending.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ CLASSES = 16
 #: Units that exchange clustering starts with (a table of their bigrams is bounded).
 SEED_UNITS = 1_000
 SWEEPS = 20
+#: A pass over all units must raise the log likelihood by this much a token to be followed by another.
+MIN_GAIN = 0.002
 _ENDING_BYTES = 3
 _FLUSH = 300_000
 _SLICE = 1 << 20
@@ -221,35 +224,47 @@ def _log_conditional(joint: np.ndarray) -> np.ndarray:
     return np.log10((joint + share) / (joint.sum(1, keepdims=True) + 1))
 
 
-def _assign_rest(texts: DataFrame, end: int, of: np.ndarray, joint: np.ndarray, size: int) -> np.ndarray:
-    """Classes for all ``size`` units: those of ``of``, and for each other unit
-    the class under which its neighbours of known class are likeliest."""
-    seeds, classes = len(of), len(joint)
+def _assigned(texts: DataFrame, end: int, of: np.ndarray, joint: np.ndarray, size: int, first: int) -> np.ndarray:
+    """Classes for all ``size`` units: those of ``of`` for units below ``first``, and for
+    each other unit the class under which its neighbours of known class are likeliest."""
+    known, classes = len(of), len(joint)
     following, before = _log_conditional(joint), _log_conditional(joint.T)  # [own class, neighbour's class]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, classes))
+        # Neighbours per unit, side and class; small whole numbers, which compress well.
+        seen = np.zeros((2, size * classes), np.int64)
         for batch in batches:
             for previous, unit in _bigrams(batch["units"], end):
-                for own, other, log in ((unit, previous, before), (previous, unit, following)):
-                    use = (own >= seeds) & (other < seeds)
-                    seen = np.bincount(own[use] * classes + of[other[use]], minlength=size * classes)
-                    total += seen.reshape(size, classes) @ log.T
-        at = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(c) for c in total[at].T)], names)
+                for side, own, other in ((0, unit, previous), (1, previous, unit)):
+                    use = (own >= first) & (other < known)
+                    seen[side] += np.bincount(own[use] * classes + of[other[use]], minlength=size * classes)
+        left, right = seen.reshape(2, size, classes)
+        at = np.flatnonzero(left.any(1) | right.any(1))
+        total = left[at] @ before.T + right[at] @ following.T
+        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(np.rint(c / _UNIT).astype(np.int64)) for c in total.T)], names)
 
     names = ["unit", *(f"c{k}" for k in range(classes))]
-    schema = "unit long, " + ", ".join(f"c{k} double" for k in range(classes))
+    schema = ", ".join(f"{name} long" for name in names)
     sums = texts.select("units").mapInArrow(score, schema).groupBy("unit").agg(*(F.sum(c).alias(c) for c in names[1:]))
     best = F.array_position(F.array(*names[1:]), F.greatest(*names[1:])) - 1 if classes > 1 else F.lit(0)
-    result = np.concatenate([of, np.arange(seeds, size) % classes])
+    result = np.concatenate([of, np.arange(known, size) % classes])
     for r in sums.select("unit", best.alias("best")).collect():  # one pair for each unit at most
         result[r["unit"]] = r["best"]
     return result
 
 
+def _likelihood(joint: np.ndarray) -> float:
+    """Log likelihood of the class bigrams, but for a part that no exchange changes."""
+    return float(_plogp(joint.astype(float)).sum() - _plogp(joint.sum(0).astype(float)).sum() - _plogp(joint.sum(1).astype(float)).sum())
+
+
 def train(texts: DataFrame, units: Units, classes: int = CLASSES, seeds: int = SEED_UNITS) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of the units of the stored training texts, and the counts of class bigrams."""
+    """Classes of the units of the stored training texts, and the counts of class bigrams.
+
+    The ``seeds`` most frequent units are exchanged one by one, which gives the
+    classes a start. Then every unit moves to its best class given the classes of all its
+    neighbours, in passes over the texts, until a pass gains less than ``MIN_GAIN``.
+    """
     end, size = units.words[END], len(units.counts)
     seeds, classes = min(seeds, size), min(classes, size)
     table = _bigram_sums(
@@ -257,9 +272,20 @@ def train(texts: DataFrame, units: Units, classes: int = CLASSES, seeds: int = S
     ).reshape(seeds, seeds)
     of = exchange_classes(table, classes)
     member = np.eye(classes)[of]
-    of = _assign_rest(texts, end, of, member.T @ table @ member, size)
-    joint = _bigram_sums(texts, end, classes * classes, lambda a, b: of[a] * classes + of[b]).reshape(classes, classes)
-    return of, joint
+
+    def joint_of(of: np.ndarray) -> np.ndarray:
+        return _bigram_sums(texts, end, classes * classes, lambda a, b: of[a] * classes + of[b]).reshape(classes, classes)
+
+    of = _assigned(texts, end, of, member.T @ table @ member, size, seeds)
+    joint = joint_of(of)
+    while True:
+        moved = _assigned(texts, end, of, joint, size, 0)
+        after = joint_of(moved)
+        gain = _likelihood(after) - _likelihood(joint)
+        if gain > 0:
+            of, joint = moved, after
+        if gain <= MIN_GAIN * joint.sum():
+            return of, joint
 
 
 def rare_word_classes(texts: DataFrame, units: Units, of: np.ndarray, joint: np.ndarray) -> DataFrame:
