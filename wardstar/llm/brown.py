@@ -43,6 +43,9 @@ MIN_GAIN = 0.002
 _ENDING_BYTES = 3
 _FLUSH = 300_000
 _SLICE = 1 << 20
+#: Units whose neighbour counts travel together.
+_BLOCK = 1024
+_BLOCKS = pa.schema([("block", pa.int32()), ("seen", pa.binary())])
 #: Log likelihoods are summed as whole numbers of this size, so that their order does not matter.
 _UNIT = 1e-6
 #: A word is never empty, so the empty string marks the end of a text.
@@ -230,25 +233,34 @@ def _assigned(texts: DataFrame, end: int, of: np.ndarray, joint: np.ndarray, siz
     known, classes = len(of), len(joint)
     following, before = _log_conditional(joint), _log_conditional(joint.T)  # [own class, neighbour's class]
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Neighbours per unit, side and class; small whole numbers, which compress well.
-        seen = np.zeros((2, size * classes), np.int64)
+    cells = _BLOCK * 2 * classes
+
+    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per block of units: the neighbours of each unit by side and class, mostly zero."""
+        seen = np.zeros(-(-size // _BLOCK) * cells, np.int64)
         for batch in batches:
             for previous, unit in _bigrams(batch["units"], end):
                 for side, own, other in ((0, unit, previous), (1, previous, unit)):
                     use = (own >= first) & (other < known)
-                    seen[side] += np.bincount(own[use] * classes + of[other[use]], minlength=size * classes)
-        left, right = seen.reshape(2, size, classes)
-        at = np.flatnonzero(left.any(1) | right.any(1))
-        total = left[at] @ before.T + right[at] @ following.T
-        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(np.rint(c / _UNIT).astype(np.int64)) for c in total.T)], names)
-
-    names = ["unit", *(f"c{k}" for k in range(classes))]
-    schema = ", ".join(f"{name} long" for name in names)
-    sums = texts.select("units").mapInArrow(score, schema).groupBy("unit").agg(*(F.sum(c).alias(c) for c in names[1:]))
-    best = F.array_position(F.array(*names[1:]), F.greatest(*names[1:])) - 1 if classes > 1 else F.lit(0)
+                    seen += np.bincount((own[use] * 2 + side) * classes + of[other[use]], minlength=len(seen))
+        blocks = [(i, pa.compress(part.tobytes(), "zstd", asbytes=True)) for i, part in enumerate(seen.reshape(-1, cells)) if part.any()]
+        yield pa.RecordBatch.from_pylist([{"block": i, "seen": part} for i, part in blocks], _BLOCKS)
+
+    def best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}  # at most 64 blocks
+        for batch in batches:
+            for row in batch.to_pylist():
+                part = np.frombuffer(pa.decompress(row["seen"], cells * 8, "zstd"), np.int64)
+                total[row["block"]] = total.get(row["block"], 0) + part
+        for block, seen in total.items():
+            left, right = seen.reshape(_BLOCK, 2, classes).transpose(1, 0, 2)
+            at = np.flatnonzero(left.any(1) | right.any(1))
+            own = (left[at] @ before.T + right[at] @ following.T).argmax(1)
+            yield pa.RecordBatch.from_arrays([pa.array(at + block * _BLOCK), pa.array(own)], ["unit", "best"])
+
+    sums = texts.select("units").mapInArrow(neighbours, "block int, seen binary").repartition("block")
     result = np.concatenate([of, np.arange(known, size) % classes])
-    for r in sums.select("unit", best.alias("best")).collect():  # one pair for each unit at most
+    for r in sums.mapInArrow(best, "unit long, best long").collect():  # one pair for each unit at most
         result[r["unit"]] = r["best"]
     return result
 
