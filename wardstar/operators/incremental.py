@@ -68,6 +68,14 @@ def changed_encounters(encounters: DataFrame, since) -> DataFrame:
     return changed_rows(encounters, since, ["updated_date"], ["encounter_date"])
 
 
+def due_encounters(encounters: DataFrame, fact: DataFrame, since) -> DataFrame:
+    """Encounters changed or admitted on or after ``since``, and all earlier ones
+    that ``fact`` lacks because a load had to skip them."""
+    changed = changed_encounters(encounters, since)
+    missing = encounters.join(fact.select("encounter_id"), "encounter_id", "left_anti")
+    return changed.unionByName(missing.join(changed.select("encounter_id"), "encounter_id", "left_anti"))
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per change id; a row sent twice carries the same values."""
     return changes.dropDuplicates(["change_id"])
@@ -415,10 +423,11 @@ def fact_upsert(
     since,
     run_date,
     run_ts: Column,
+    delta: DataFrame | None = None,
 ) -> DataFrame:
     """Insert new and update changed fact rows from the encounter delta.
 
-    * Delta: encounters changed or admitted on or after ``since``.
+    * Delta: encounters changed or admitted on or after ``since``, if not given.
     * New accepted delta encounters are inserted (keys as in
       :func:`keyed_delta`).
     * Delta encounters already in the fact keep their keys and get fresh
@@ -429,7 +438,7 @@ def fact_upsert(
       ``load_date = run_date`` and ``last_updated = run_ts``.
     """
     encounters = src["encounters"]
-    delta = changed_encounters(encounters, since)
+    delta = changed_encounters(encounters, since) if delta is None else delta
     # Only the delta's own links and claims are counted, however many there are in all.
     ids = delta.select("encounter_id")
     dx, px = link_counts(

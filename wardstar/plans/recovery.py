@@ -70,7 +70,7 @@ def recover_skipped(spark: SparkSession, src: dict[str, DataFrame], root: str, r
     """
     prior_run = publish.require_run(spark, root)
     prior = {n: publish.read_table(spark, root, prior_run, n) for n in WAREHOUSE_TABLES}
-    patient_mark, provider_mark = read_state(spark, root, prior_run)
+    patient_mark, provider_mark, refreshed_on = read_state(spark, root, prior_run)
     run_id = publish.new_run_id()
     run_ts = F.lit(publish.run_timestamp(run_id)).cast("timestamp_ntz")
 
@@ -85,7 +85,7 @@ def recover_skipped(spark: SparkSession, src: dict[str, DataFrame], root: str, r
     for name, table in versions.items():
         publish.write_table(table, root, run_id, name)
     dims = prior | {name: publish.read_run_table(spark, root, run_id, name) for name in versions}
-    write_state(spark, src, root, run_id, patient_mark, provider_mark)
+    write_state(spark, src, root, run_id, patient_mark, provider_mark, refreshed_on)
 
     encounters = src["encounters"]
     skipped = materialize(encounters.join(prior["fact_encounters"].select("encounter_id"), "encounter_id", "left_anti"))

@@ -15,12 +15,13 @@ running it twice, never applies a change twice.
 ``claim_feed_refresh`` applies corrected and voided claims. The claims that
 result are stored with the warehouse (``claims``) and take precedence over the
 source's in every later refresh. ``backfill_months`` bills chosen months anew and
-leaves all others as they are.
+leaves all others as they are. ``catch_up`` makes up for refreshes that were missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ _STATE_SCHEMA = T.StructType(
     [
         T.StructField("patient_change_id", T.LongType(), True),
         T.StructField("provider_change_id", T.LongType(), True),
+        T.StructField("refreshed_on", T.DateType(), True),
     ]
 )
 
@@ -100,26 +102,28 @@ def reference_refresh_summary(before: dict[str, DataFrame], after: dict[str, Dat
 # Daily refresh ----------------------------------------------------------------
 
 
-def read_state(spark: SparkSession, root: str, run: publish.Run) -> tuple[int | None, int | None]:
-    """Largest patient and provider change ids applied so far (null after a
-    full load, which applies none)."""
+def read_state(spark: SparkSession, root: str, run: publish.Run) -> tuple[int | None, int | None, date | None]:
+    """Largest patient and provider change ids applied so far, and the day of the last
+    daily refresh (all null after a full load, which applies no changes)."""
     marks = read_if_present(spark, publish.run_path(root, run.home(STATE_TABLE), STATE_TABLE), _STATE_SCHEMA)
     row = marks.first() if marks is not None else None
-    return (row["patient_change_id"], row["provider_change_id"]) if row else (None, None)
+    return tuple(row) if row else (None, None, None)
 
 
 def write_state(
-    spark: SparkSession, src: dict[str, DataFrame], root: str, run_id: str, patient_mark: int | None, provider_mark: int | None
+    spark: SparkSession, src: dict[str, DataFrame], root: str, run_id: str,
+    patient_mark: int | None, provider_mark: int | None, refreshed_on,
 ) -> None:
     """Store the largest change ids of both feeds with a run that applied them;
     an empty feed leaves the earlier mark."""
-    marks = spark.createDataFrame([(None, None)], _STATE_SCHEMA).select(
+    marks = spark.range(1).select(
         F.coalesce(
             src["patient_updates"].agg(F.max("change_id")).scalar(), F.lit(patient_mark).cast("long")
         ).alias("patient_change_id"),
         F.coalesce(
             src["provider_updates"].agg(F.max("change_id")).scalar(), F.lit(provider_mark).cast("long")
         ).alias("provider_change_id"),
+        F.lit(refreshed_on).cast("date").alias("refreshed_on"),
     )
     marks.write.parquet(publish.run_path(root, run_id, STATE_TABLE))
 
@@ -150,8 +154,10 @@ def refresh_tables(
     run_ts: Column,
     patient_changes: DataFrame,
     provider_changes: DataFrame,
+    delta: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The refreshed warehouse tables, declared lazily (see module docstring)."""
+    """The refreshed warehouse tables, declared lazily (see module docstring).
+    ``delta`` are the encounters to load or update, by default those changed since ``since``."""
     fact = inc.late_billing_refresh(prior["fact_encounters"], src["billing"], run_ts, include_undated=True)
     dims = dict(prior)
     dims.update(refresh_reference_dimensions(prior, src))
@@ -159,16 +165,18 @@ def refresh_tables(
     dims["dim_provider"] = inc.scd2_provider(
         prior["dim_provider"], provider_changes, src["specialties"], src["departments"]
     )
-    fact = inc.fact_upsert(fact, src, dims["dim_patient"], dims["dim_provider"], dims, since, run_date, run_ts)
+    fact = inc.fact_upsert(fact, src, dims["dim_patient"], dims["dim_provider"], dims, since, run_date, run_ts, delta)
     return {**{n: dims[n] for n in DIMENSION_TABLES}, "fact_encounters": fact}
 
 
 def refresh_bridges(
-    prior: dict[str, DataFrame], src: dict[str, DataFrame], fact: DataFrame, dims: dict[str, DataFrame], since
+    prior: dict[str, DataFrame], src: dict[str, DataFrame], fact: DataFrame, dims: dict[str, DataFrame], since,
+    delta: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the bridge rows of encounters the fact upsert inserted or
     updated (the delta encounters present in the new fact)."""
-    touched = inc.changed_encounters(src["encounters"], since).select("encounter_id").join(
+    delta = inc.changed_encounters(src["encounters"], since) if delta is None else delta
+    touched = delta.select("encounter_id").join(
         fact.select("encounter_id"), "encounter_id", "left_semi"
     )
     dx_links = src["encounter_diagnoses"].join(touched, "encounter_id", "left_semi")
@@ -213,22 +221,25 @@ def warehouse_daily_refresh(
     run_date=None,
     job_name: str = DAILY_REFRESH_JOB,
     malformed: DataFrame | None = None,
+    retry_skipped: bool = False,
 ) -> DataFrame:
     """One daily refresh of the warehouse published under ``root``; returns
     the published fact after the run. ``malformed`` are extract lines set aside
-    while reading ``src``; they are logged with the run's findings."""
+    while reading ``src``; they are logged with the run's findings. With
+    ``retry_skipped``, encounters that earlier runs had to skip get another chance."""
     prior_run = publish.require_run(spark, root)
     prior = {n: publish.read_table(spark, root, prior_run, n) for n in WAREHOUSE_TABLES}
     src = {**src, "billing": stored_claims(spark, root, prior_run, src["billing"]).where(~F.col("is_void"))}
     prior["fact_encounters"] = prior["fact_encounters"].select(*FACT_COLUMNS)
-    patient_mark, provider_mark = read_state(spark, root, prior_run)
+    patient_mark, provider_mark, _ = read_state(spark, root, prior_run)
     patient_changes = pending_changes(src["patient_updates"], since, patient_mark)
     provider_changes = pending_changes(src["provider_updates"], since, provider_mark)
 
     run_id = publish.new_run_id()
     run_ts = F.lit(publish.run_timestamp(run_id))
     run_date = run_date or since
-    tables = refresh_tables(prior, src, since, run_date, run_ts, patient_changes, provider_changes)
+    delta = materialize(inc.due_encounters(src["encounters"], prior["fact_encounters"], since)) if retry_skipped else None
+    tables = refresh_tables(prior, src, since, run_date, run_ts, patient_changes, provider_changes, delta)
 
     # Dimensions first, then the fact built from the written dimensions.
     for n in DIMENSION_TABLES:
@@ -237,11 +248,11 @@ def warehouse_daily_refresh(
     changed = changed_facts(prior["fact_encounters"], tables["fact_encounters"], run_ts)
     run = _publish_fact_changes(spark, root, run_id, prior_run, changed)
     fact = publish.read_table(spark, root, run, "fact_encounters", FACT_COLUMNS)
-    bridges = refresh_bridges(prior, src, fact, written, since)
+    bridges = refresh_bridges(prior, src, fact, written, since, delta)
     for n, df in bridges.items():
         publish.write_table(df, root, run_id, n)
 
-    write_state(spark, src, root, run_id, patient_mark, provider_mark)
+    write_state(spark, src, root, run_id, patient_mark, provider_mark, run_date)
 
     touched = inc.changed_encounters(src["encounters"], since).select("encounter_id").union(changed.select("encounter_id"))
     check_and_log(spark, root, run_id, src["encounters"], fact, written["dim_patient"], job_name, malformed, touched)
@@ -249,6 +260,31 @@ def warehouse_daily_refresh(
     return fact
 
 
+def known_by(src: dict[str, DataFrame], day) -> dict[str, DataFrame]:
+    """The sources as a refresh on ``day`` finds them: encounters and changes dated
+    before the day, and claims dated up to it or without a date."""
+    day = F.lit(day).cast("date")
+    changed = {n: src[n].where(F.col("updated_date") < day) for n in ("encounters", "patient_updates", "provider_updates")}
+    claims = src["billing"].where(F.col("claim_date").isNull() | (F.col("claim_date") <= day))
+    return {**src, **changed, "billing": claims}
+
+
+def catch_up(spark: SparkSession, src: dict[str, DataFrame], root: str, loaded_on: date, days: Sequence[date]) -> DataFrame:
+    """Run the daily refreshes of ``days``, in order, that the warehouse under ``root``
+    has missed since its full load of ``loaded_on``; returns the published fact.
+
+    Each refresh sees only what was known on its day and also retries encounters
+    skipped before, so a fact's load date is the first of the days on which it could be
+    loaded. Days up to the last refresh are passed over: a series that was stopped
+    goes on where it stopped, and one that is complete changes nothing.
+    """
+    since = read_state(spark, root, publish.require_run(spark, root))[2] or loaded_on
+    for day in sorted(d for d in days if d > since):
+        warehouse_daily_refresh(spark, known_by(src, day), root, since, day, retry_skipped=True)
+        since = day
+    return publish.read_table(spark, root, publish.require_run(spark, root), "fact_encounters", FACT_COLUMNS)
+
+
 def claim_feed_refresh(
     spark: SparkSession, billing: DataFrame, updates: DataFrame, root: str
 ) -> DataFrame:
