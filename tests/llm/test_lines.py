@@ -15,7 +15,7 @@ LONG = " ".join(f"word{i}" for i in range(20))
 
 def brute_runs(rows, size, words=50):
     """Texts after every later copy of a run is deleted: ``size`` lines, or 1, 2,
-    4, ... lines that have ``words`` words."""
+    4, ... lines that have ``words`` words or are the whole document."""
     docs = sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0))
     seqs = [[(i, x.strip(" ")) for i, x in enumerate((t or "").split("\n")) if x.strip(" ")] for _, t in docs]
     go = set()
@@ -24,7 +24,7 @@ def brute_runs(rows, size, words=50):
         for d, seq in enumerate(seqs):
             for p in range(len(seq) - n + 1):
                 run = tuple(x for _, x in seq[p : p + n])
-                if n == size or len(" ".join(run).split()) >= words:
+                if n == size or len(" ".join(run).split()) >= words or n == len(seq):
                     places.setdefault(run, []).append((d, p))
         for first, *later in places.values():
             kept = {(first[0], first[1] + k) for k in range(n)}
@@ -48,7 +48,7 @@ def test_runs_match_direct_search(spark, corpus):
     for size in (1, 2, 3, 5):
         rows = [(i, "\n".join(rnd.choices(["a", "b", " c", "c ", "", f"own {i}"], k=rnd.randrange(1, 14)))) for i in range(40)]
         rows += [(None, rows[3][1]), (90, None), (91, ""), (92, "a\n" * 30), (92, "a\n" * 30)]
-        docs = corpus(rows).withColumn("rank", F.lit("own column"))
+        docs = corpus(rows).withColumn("rank", F.lit("own column")).withColumn("runs", F.lit(1)).withColumn("__runs", F.lit(2))
         got = remove_repeated_runs(docs, min_lines=size)
         assert got.columns == docs.columns
         found = got.collect()

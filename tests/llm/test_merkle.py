@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from wardstar.llm.merkle import changed_pieces, edit_report, tree
+from wardstar.llm.merkle import changed_paragraphs, edit_report, tree
 
 
 def brute_edited(rows):
@@ -45,7 +45,25 @@ def test_report_matches_plain_edits(spark, corpus):
 
 
 def test_differing_branches_locate_an_edit(spark):
-    text = "\n".join("line %02d of a text" % i for i in range(30))
-    pair = spark.createDataFrame([(text, text.replace("line 17", "LINE 17"))], "a string, b string")
-    trees = pair.select(tree(F.col("a")).alias("a"), tree(F.col("b")).alias("b"))
-    assert trees.select(changed_pieces(F.col("a"), F.col("b"))).first()[0] == [17]
+    sections = [[f"line {i} of section {k}" for i in range(6)] + ["a line in every section"] for k in range(5)]
+
+    def text(change=lambda s: None):
+        own = [list(s) for s in sections]
+        change(own)
+        return "\n\n".join("\n".join(s) for s in own)
+
+    cases = [
+        (text(), [], []),
+        (text(lambda s: s[3].insert(2, "new")), [], [(3, 2)]),
+        (text(lambda s: s[1].pop(4)), [(1, 4)], []),
+        (text(lambda s: s[0].insert(0, s[0][0])), [], [(0, 1)]),  # the second copy counts as new
+        (text(lambda s: s[2].__setitem__(5, "changed")), [(2, 5)], [(2, 5)]),
+        (text(lambda s: s.insert(1, ["new", "section"])), [], [(1, 0), (1, 1)]),
+        (text(lambda s: (s[0].pop(0), s[4].append("end"))), [(0, 0)], [(4, 7)]),
+        ("", [(k, i) for k in range(5) for i in range(7)], [(0, 0)]),
+    ]
+    pairs = spark.createDataFrame([(i, text(), c[0]) for i, c in enumerate(cases)], "i int, a string, b string")
+    trees = pairs.select("i", tree(F.col("a")).alias("a"), tree(F.col("b")).alias("b"))
+    found = trees.select("i", changed_paragraphs(F.col("a"), F.col("b")), changed_paragraphs(F.col("b"), F.col("a"))).collect()
+    for i, gone, added in found:
+        assert ([tuple(x) for x in gone], [tuple(x) for x in added]) == cases[i][1:], cases[i][0]

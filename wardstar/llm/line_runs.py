@@ -6,7 +6,7 @@ all sequences by their first lines: the ranks of two neighbouring prefixes of
 their first ``min_lines`` lines are an interval of that suffix array whose
 longest common prefix is at least ``min_lines``, which shows as one common
 rank. Shorter prefixes count as well if they hold a whole passage of
-``min_words`` words. The first copy in document order stays, and lines covered by
+``min_words`` words or are a whole document. The first copy in document order stays, and lines covered by
 later copies go; overlapping prefixes join up to the maximal repeated runs.
 
 All steps are joins and aggregations. A rank is the number of suffixes sorted
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm.mixing import word_count
-from wardstar.llm.tables import free_name, stored
+from wardstar.llm.tables import free_name, joined_by_key, stored
 
 MIN_LINES = 3
 #: Fewer lines are a passage too if they have this many words.
@@ -70,7 +70,7 @@ def _longer(ranked: DataFrame, step: int, width: int) -> DataFrame:
         .join(ranges, ["rank", "range"])
         .select("rank", "next", (F.col("rank") + F.col("start") + F.col("within")).alias("new"))
     )
-    return pairs.join(new, ["rank", "next"]).select(*_DOC, "pos", "line", (F.col("words") + F.col("more")).alias("words"), F.col("new").alias("rank"))
+    return pairs.join(new, ["rank", "next"]).select(*_DOC, "pos", "line", "n_lines", (F.col("words") + F.col("more")).alias("words"), F.col("new").alias("rank"))
 
 
 def _later_copies(ranked: DataFrame, length: int) -> DataFrame:
@@ -82,8 +82,8 @@ def _later_copies(ranked: DataFrame, length: int) -> DataFrame:
     same = (F.col("doc") == F.col("first.doc")) & (F.col("text_hash") == F.col("first.text_hash"))
     start = F.when(same, F.greatest("pos", F.col("first.pos") + length)).otherwise(F.col("pos"))
     return (
-        ranked.join(first.drop("n"), "rank")
-        .where(~same | (F.col("pos") > F.col("first.pos")))
+        joined_by_key(ranked, first, "rank", "n")
+        .where(F.col("first").isNotNull() & (~same | (F.col("pos") > F.col("first.pos"))))
         .select(*_DOC, F.explode(F.sequence(start, F.col("pos") + length - 1)).alias("pos"))
     )
 
@@ -98,7 +98,8 @@ def repeated_runs(
     """One row per run of lines to delete: ``doc`` (the id, the largest long for
     null), ``text_hash``, and its ``first`` and ``last`` line, from zero.
 
-    A run has ``min_lines`` lines, or ``min_words`` words in 1, 2, 4, ... lines.
+    A run has ``min_lines`` lines, or ``min_words`` words in 1, 2, 4, ... lines. A
+    document of fewer lines (1, 2, 4, ...) goes if an earlier one has just the same lines.
 
     Lines compare without their leading and trailing blanks; blank lines do not
     count, and inside a deleted run they go with it. The first copy of a run
@@ -107,21 +108,26 @@ def repeated_runs(
     Rows that repeat both id and text count as one document.
     """
     split = F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("text")))
+    filled = F.filter(split, lambda x: x["text"] != "")
     lines = stored(
         docs.select(
             F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"),
             F.xxhash64(text_col).alias("text_hash"),
-            F.posexplode(F.filter(split, lambda x: x["text"] != "")).alias("pos", "x"),
-        ).select(*_DOC, "pos", "x.line", F.md5("x.text").alias("digest"), word_count(F.col("x.text")).alias("words")),
+            filled.alias("lines"),
+        )
+        .select(*_DOC, F.size("lines").alias("n_lines"), F.posexplode("lines").alias("pos", "x"))
+        .select(*_DOC, "pos", "x.line", "n_lines", F.md5("x.text").alias("digest"), word_count(F.col("x.text")).alias("words")),
         "lines",
     )
-    repeated = lines.join(_line_ranks(lines), "digest").select(*_DOC, "pos", "line", "words", "rank")
+    repeated = lines.join(_line_ranks(lines), "digest").select(*_DOC, "pos", "line", "n_lines", "words", "rank")
     ranked = lines_ranked = stored(repeated.dropDuplicates([*_DOC, "pos"]), "suffixes")
     width = 1 + ranked.count() // _RANGES
     length = 1
     covered = []
     while length < min_lines:
-        covered.append(_later_copies(ranked.where(F.col("words") >= min_words), length))
+        # Equal prefixes have equal words, so short ones only meet as whole documents.
+        whole = (F.col("pos") == 0) & (F.col("n_lines") == length)
+        covered.append(_later_copies(ranked.where((F.col("words") >= min_words) | whole), length))
         step = min(length, min_lines - length)
         ranked = stored(_longer(ranked, step, width), "suffixes")
         length += step
@@ -152,16 +158,16 @@ def remove_repeated_runs(
     No row is dropped: a document that consists of later copies only ends up
     with an empty text. ``removed_col`` adds the number of lines deleted.
     """
+    text_hash, found_doc, found_hash, found_runs = (free_name(docs, n) for n in ("text_hash", "found_doc", "found_hash", "runs"))
     runs = (
         repeated_runs(docs, id_col, text_col, min_lines, min_words)
-        .groupBy(F.col("doc").alias("__doc"), F.col("text_hash").alias("__hash"))
-        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("__runs"))
+        .groupBy(F.col("doc").alias(found_doc), F.col("text_hash").alias(found_hash))
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias(found_runs))
     )
-    text_hash = free_name(docs, "text_hash")
     hashed = docs.withColumn(text_hash, F.xxhash64(text_col))
     own = F.coalesce(hashed[id_col].cast("long"), F.lit(_LAST_ID))
-    joined = hashed.join(runs, (own == runs["__doc"]) & (hashed[text_hash] == runs["__hash"]), "left")
-    text, found = F.col(text_col), F.col("__runs")
+    joined = hashed.join(runs, (own == runs[found_doc]) & (hashed[text_hash] == runs[found_hash]), "left")
+    text, found = F.col(text_col), F.col(found_runs)
     lines = F.split(text, "\n")
     # What is left are the slices between the runs.
     after = F.concat(F.array(F.lit(0)), F.transform(found, lambda r: r["last"] + 1))

@@ -2,14 +2,17 @@
 
 A text splits into sections at blank lines, a section into paragraphs at line
 breaks. A paragraph's digest covers its text, a section's digest its
-paragraphs, and the root the sections, so equal roots mean equal texts. Below
-the paragraphs the fingerprint lists short digests of small pieces. Comparing
-two lists shows which branches differ, hence where an edit lies and how large
-a part it left alone. Everything is built-in functions on each row.
+paragraphs, and the root the sections, so equal roots mean equal texts. Two
+trees are compared from the root down: only sections whose digests differ are
+opened, and their differing paragraphs locate an edit. The fingerprint also lists
+short digests of small pieces, which tell how large a part an edit left
+alone. Everything is built-in functions on each row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +22,27 @@ _ID_RANGES_PER_PARTITION = 4
 
 
 def tree(text: Column, piece: int = PIECE) -> Column:
-    """Struct of ``root`` (128 bits as hex) and ``pieces`` (24-bit digests)."""
+    """Struct of ``root`` (128 bits as hex), ``sections`` (each with its ``digest`` and
+    the digests of its ``paragraphs``) and ``pieces`` (24-bit digests)."""
 
     def section(s: Column) -> Column:
-        return F.md5(F.array_join(F.transform(F.split(s, "\n"), lambda p: F.md5(p)), ""))
+        return _let(
+            F.transform(F.split(s, "\n"), lambda p: F.md5(p)),
+            lambda paragraphs: F.struct(F.md5(F.array_join(paragraphs, "")).alias("digest"), paragraphs.alias("paragraphs")),
+        )
 
-    root = F.md5(F.array_join(F.transform(F.split(text, "\n\n"), section), ""))
+    sections = F.transform(F.split(text, "\n\n"), section)
     pieces = F.regexp_extract_all(text, F.lit(f"[^\\n]{{1,{piece}}}"), F.lit(0))
     short = F.transform(pieces, lambda p: F.xxhash64(p).bitwiseAND(F.lit(0xFFFFFF)).cast("int"))
-    return F.struct(root.alias("root"), short.alias("pieces"))
+    return _let(
+        sections,
+        lambda s: F.struct(F.md5(F.array_join(s["digest"], "")).alias("root"), s.alias("sections"), short.alias("pieces")),
+    )
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def fingerprint(node: Column) -> Column:
@@ -37,10 +52,46 @@ def fingerprint(node: Column) -> Column:
     )
 
 
-def changed_pieces(a: Column, b: Column) -> Column:
-    """Positions (from zero) of the pieces of ``a`` that differ in ``b``."""
-    same = F.zip_with(a["pieces"], b["pieces"], lambda x, y: x.eqNullSafe(y))
-    return F.filter(F.transform(same, lambda s, i: F.when(~s, i)), lambda i: i.isNotNull())
+def _differing(a: Column, b: Column) -> Column:
+    """The branches of ``a`` that ``b`` lacks, apart from those that both begin or end with."""
+
+    def shared(x: Column, y: Column) -> Column:
+        differs = F.array_position(F.zip_with(x["digest"], y["digest"], lambda p, q: p.eqNullSafe(q)), F.lit(False))
+        return F.when(differs > 0, differs - 1).otherwise(F.size(x)).cast("int")
+
+    def between(head: Column) -> Column:
+        tail = F.least(shared(F.reverse(a), F.reverse(b)), F.size(a) - head, F.size(b) - head)
+        return _let(tail, lambda t: F.filter(
+            F.slice(a, head + 1, F.size(a) - head - t),
+            lambda x: ~F.array_contains(F.slice(b, head + 1, F.size(b) - head - t)["digest"], x["digest"]),
+        ))
+
+    return _let(shared(a, b), between)
+
+
+def changed_paragraphs(a: Column, b: Column) -> Column:
+    """Where the text of tree ``a`` differs from that of ``b``: an array of ``section``
+    and ``paragraph`` numbers, from zero.
+
+    Paragraphs that were only deleted show when the trees are swapped. A
+    paragraph that moved within the changed part does not count as changed.
+    """
+
+    def numbered(node: Column) -> Column:
+        return F.transform(node["sections"], lambda s, i: F.struct(i.alias("section"), s["digest"].alias("digest"), s["paragraphs"].alias("paragraphs")))
+
+    def paragraphs(sections: Column) -> Column:
+        return F.flatten(F.transform(sections, lambda s: F.transform(
+            s["paragraphs"], lambda p, i: F.struct(s["section"].alias("section"), i.alias("paragraph"), p.alias("digest")))))
+
+    found = _let(
+        F.struct(numbered(a).alias("a"), numbered(b).alias("b")),
+        lambda s: _let(
+            F.struct(paragraphs(_differing(s["a"], s["b"])).alias("a"), paragraphs(_differing(s["b"], s["a"])).alias("b")),
+            lambda p: _differing(p["a"], p["b"]),
+        ),
+    )
+    return F.transform(found, lambda p: F.struct(p["section"], p["paragraph"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -96,7 +147,7 @@ def edit_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     shown = with_next(
-        docs.select(F.col(id_col).alias("doc_id"), F.struct(text.alias("text"), tree(text).alias("tree")).alias("own")),
+        docs.select(F.col(id_col).alias("doc_id"), F.struct(text.alias("text"), tree(text).dropFields("sections").alias("tree")).alias("own")),
         "doc_id",
         "own",
         "next",
