@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from wardstar.llm.merkle import changed_paragraphs, edit_report, tree
+from wardstar.llm.merkle import branches, changed_paragraphs, edit_report
 
 
 def brute_edited(rows):
@@ -63,7 +63,7 @@ def test_differing_branches_locate_an_edit(spark):
         ("", [(k, i) for k in range(5) for i in range(7)], [(0, 0)]),
     ]
     pairs = spark.createDataFrame([(i, text(), c[0]) for i, c in enumerate(cases)], "i int, a string, b string")
-    trees = pairs.select("i", tree(F.col("a")).alias("a"), tree(F.col("b")).alias("b"))
+    trees = pairs.select("i", branches(F.col("a")).alias("a"), branches(F.col("b")).alias("b"))
     found = trees.select("i", changed_paragraphs(F.col("a"), F.col("b")), changed_paragraphs(F.col("b"), F.col("a"))).collect()
     for i, gone, added in found:
         assert ([tuple(x) for x in gone], [tuple(x) for x in added]) == cases[i][1:], cases[i][0]

@@ -22,8 +22,20 @@ _ID_RANGES_PER_PARTITION = 4
 
 
 def tree(text: Column, piece: int = PIECE) -> Column:
-    """Struct of ``root`` (128 bits as hex), ``sections`` (each with its ``digest`` and
-    the digests of its ``paragraphs``) and ``pieces`` (24-bit digests)."""
+    """Struct of ``root`` (128 bits as hex) and ``pieces`` (24-bit digests)."""
+
+    def section(s: Column) -> Column:
+        return F.md5(F.array_join(F.transform(F.split(s, "\n"), lambda p: F.md5(p)), ""))
+
+    root = F.md5(F.array_join(F.transform(F.split(text, "\n\n"), section), ""))
+    pieces = F.regexp_extract_all(text, F.lit(f"[^\\n]{{1,{piece}}}"), F.lit(0))
+    short = F.transform(pieces, lambda p: F.xxhash64(p).bitwiseAND(F.lit(0xFFFFFF)).cast("int"))
+    return F.struct(root.alias("root"), short.alias("pieces"))
+
+
+def branches(text: Column) -> Column:
+    """The sections under a tree's root: an array of their ``digest`` and the digests of
+    their ``paragraphs``."""
 
     def section(s: Column) -> Column:
         return _let(
@@ -31,13 +43,7 @@ def tree(text: Column, piece: int = PIECE) -> Column:
             lambda paragraphs: F.struct(F.md5(F.array_join(paragraphs, "")).alias("digest"), paragraphs.alias("paragraphs")),
         )
 
-    sections = F.transform(F.split(text, "\n\n"), section)
-    pieces = F.regexp_extract_all(text, F.lit(f"[^\\n]{{1,{piece}}}"), F.lit(0))
-    short = F.transform(pieces, lambda p: F.xxhash64(p).bitwiseAND(F.lit(0xFFFFFF)).cast("int"))
-    return _let(
-        sections,
-        lambda s: F.struct(F.md5(F.array_join(s["digest"], "")).alias("root"), s.alias("sections"), short.alias("pieces")),
-    )
+    return F.transform(F.split(text, "\n\n"), section)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,15 +76,15 @@ def _differing(a: Column, b: Column) -> Column:
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:
-    """Where the text of tree ``a`` differs from that of ``b``: an array of ``section``
-    and ``paragraph`` numbers, from zero.
+    """Where the text with the :func:`branches` ``a`` differs from that with ``b``: an
+    array of ``section`` and ``paragraph`` numbers, from zero.
 
-    Paragraphs that were only deleted show when the trees are swapped. A
+    Paragraphs that ``b`` alone has show when the two are swapped. A
     paragraph that moved within the changed part does not count as changed.
     """
 
     def numbered(node: Column) -> Column:
-        return F.transform(node["sections"], lambda s, i: F.struct(i.alias("section"), s["digest"].alias("digest"), s["paragraphs"].alias("paragraphs")))
+        return F.transform(node, lambda s, i: F.struct(i.alias("section"), s["digest"].alias("digest"), s["paragraphs"].alias("paragraphs")))
 
     def paragraphs(sections: Column) -> Column:
         return F.flatten(F.transform(sections, lambda s: F.transform(
@@ -147,7 +153,7 @@ def edit_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     shown = with_next(
-        docs.select(F.col(id_col).alias("doc_id"), F.struct(text.alias("text"), tree(text).dropFields("sections").alias("tree")).alias("own")),
+        docs.select(F.col(id_col).alias("doc_id"), F.struct(text.alias("text"), tree(text).alias("tree")).alias("own")),
         "doc_id",
         "own",
         "next",
