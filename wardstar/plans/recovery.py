@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators import incremental as inc
-from wardstar.operators.facts import assemble_fact, bridge_diagnoses, bridge_procedures
+from wardstar.operators.facts import assemble_fact, diagnosis_links, procedure_links
 from wardstar.plans.loads import check_and_log
 from wardstar.plans.refresh import CLAIMS_TABLE, read_state, stored_claims, write_state
 from wardstar.plans.warehouse import WAREHOUSE_TABLES
 from wardstar.schemas import FACT_COLUMNS
-from wardstar.session import materialize
+from wardstar.session import stored
 from wardstar.sources import publish
 
 RECOVERY_JOB = "skipped_encounter_recovery"
@@ -88,8 +88,8 @@ def recover_skipped(spark: SparkSession, src: dict[str, DataFrame], root: str, r
     write_state(spark, src, root, run_id, patient_mark, provider_mark, refreshed_on)
 
     encounters = src["encounters"]
-    skipped = materialize(encounters.join(prior["fact_encounters"].select("encounter_id"), "encounter_id", "left_anti"))
-    outcome = materialize(
+    skipped = stored(encounters.join(prior["fact_encounters"].select("encounter_id"), "encounter_id", "left_anti"))
+    outcome = stored(
         missing_references(skipped, dims["dim_patient"], dims["dim_provider"], src["specialties"], src["departments"]))
     ids = outcome.where("loaded").select("encounter_id")
     retried = skipped.join(ids, "encounter_id", "left_semi")
@@ -98,7 +98,7 @@ def recover_skipped(spark: SparkSession, src: dict[str, DataFrame], root: str, r
             src["encounter_diagnoses"], src["encounter_procedures"],
             stored_claims(spark, root, prior_run, src["billing"]).where(~F.col("is_void")))
     )
-    added = materialize(
+    added = stored(
         assemble_fact(
             inc.keyed_delta(retried, dims["dim_patient"], dims["dim_provider"], dims),
             encounters.join(retried.select("patient_id"), "patient_id", "left_semi"),
@@ -107,8 +107,8 @@ def recover_skipped(spark: SparkSession, src: dict[str, DataFrame], root: str, r
     )
     reused = publish.write_changed_partitions(spark, root, run_id, prior_run, "fact_encounters", added, "encounter_id")
     for name, rows, key in (
-        ("bridge_encounter_diagnoses", bridge_diagnoses(diagnoses, added, dims["dim_diagnosis"]), "bridge_diagnosis_key"),
-        ("bridge_encounter_procedures", bridge_procedures(procedures, added, dims["dim_procedure"]), "bridge_procedure_key"),
+        ("bridge_encounter_diagnoses", diagnosis_links(diagnoses, added, dims["dim_diagnosis"]), "bridge_diagnosis_key"),
+        ("bridge_encounter_procedures", procedure_links(procedures, added, dims["dim_procedure"]), "bridge_procedure_key"),
     ):
         publish.write_table(inc.bridge_refresh(prior[name], rows, ids, key), root, run_id, name)
 
