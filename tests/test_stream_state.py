@@ -87,3 +87,25 @@ def test_latest_row_fold_keeps_reader_of_replaced_rows(spark):
                   fold=lambda rows: sj.latest_per_key(rows, ["encounter_id"]))
     assert rows_of(sj.read_readmission_stream_alerts(spark, root)) == before
     assert [r[0] for r in before] == [12, 20]
+
+
+def _plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _unbroadcast(spark, read):
+    """The executed plan of ``read()`` when no table counts as small."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return _plan(read())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_of_a_batch_are_not_gathered_in_one_task(spark):
+    root = scratch_path(spark, "state-test")
+    rows = [("2024-01", "Surgery", "ER", n, 1) for n in range(20)]
+    write_batch(spark.createDataFrame(rows, sj._COUNT_PART), root, "count_parts", 0)
+    assert "SortMergeJoin" not in _unbroadcast(spark, lambda: sj.read_encounter_stream_monthly_counts(spark, root))

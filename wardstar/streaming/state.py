@@ -140,9 +140,10 @@ def _state_parts(
     if after is not None:
         df = df.where(F.col(BATCH) > F.lit(after))
     # One attempt per batch: the latest that committed. The list of attempts
-    # has one row per batch; adaptive execution broadcasts it while small.
+    # has one row per batch and is broadcast: a shuffle by batch would send all
+    # rows of a batch to one task.
     attempts = df.select(BATCH, ATTEMPT).distinct().groupBy(BATCH).agg(F.max(ATTEMPT).alias("__keep"))
-    parts.append(df.join(attempts, BATCH).where(F.col(ATTEMPT) == F.col("__keep")).drop(ATTEMPT, "__keep"))
+    parts.append(df.join(F.broadcast(attempts), BATCH).where(F.col(ATTEMPT) == F.col("__keep")).drop(ATTEMPT, "__keep"))
     return parts
 
 
