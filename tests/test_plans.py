@@ -70,3 +70,12 @@ def test_billing_totals_are_conserved(spark, sf001):
     total = known.agg(F.sum("allowed_amount")).first()[0]
     rolled = jobs.billing_rollup(spark, sf001).agg(F.sum("total_allowed_amount")).first()[0]
     assert total == rolled
+
+
+def test_encounters_of_one_type_are_not_gathered_in_one_task(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin [encounter_type" not in plan_text(jobs.fact_encounters(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -410,7 +410,7 @@ def keyed_delta(
     )
     return (
         delta.where(F.col("encounter_date").isNotNull())
-        .join(etype, "encounter_type")
+        .join(F.broadcast(etype), "encounter_type")
         .join(F.broadcast(department), "department_id")
         .join(as_of, "encounter_id")
         .join(F.broadcast(specialty), "provider_specialty_id")
