@@ -109,3 +109,9 @@ def test_rows_of_a_batch_are_not_gathered_in_one_task(spark):
     rows = [("2024-01", "Surgery", "ER", n, 1) for n in range(20)]
     write_batch(spark.createDataFrame(rows, sj._COUNT_PART), root, "count_parts", 0)
     assert "SortMergeJoin" not in _unbroadcast(spark, lambda: sj.read_encounter_stream_monthly_counts(spark, root))
+
+
+def test_billing_state_is_not_gathered_by_batch(spark):
+    root = scratch_path(spark, "state-test")
+    _write_all(spark, root, BATCHES)
+    assert "SortMergeJoin" not in _unbroadcast(spark, lambda: sj.read_billing_stream_rollup(spark, root))
