@@ -115,3 +115,10 @@ def test_billing_state_is_not_gathered_by_batch(spark):
     root = scratch_path(spark, "state-test")
     _write_all(spark, root, BATCHES)
     assert "SortMergeJoin" not in _unbroadcast(spark, lambda: sj.read_billing_stream_rollup(spark, root))
+
+
+def test_alert_state_is_not_gathered_by_batch(spark):
+    root = scratch_path(spark, "state-test")
+    write_batch(spark.createDataFrame([(11, 1, None, 20, True)], sj._ALERT), root, "alerts", 0)
+    plan = _unbroadcast(spark, lambda: sj.read_readmission_stream_alerts(spark, root))
+    assert f"SortMergeJoin [{BATCH}" not in plan
