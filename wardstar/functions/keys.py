@@ -75,7 +75,9 @@ def assign_surrogate_keys(
         Bucketizer(splits=splits, inputCol="__key_value", outputCol=_BUCKET)
         .transform(staged)
         .drop("__key_value")
-        .withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+        # Never null, also to the optimizer: a null check pushed below one of the two uses
+        # of these rows would keep them from sharing their shuffles.
+        .withColumn(_BUCKET, F.coalesce(F.col(_BUCKET).cast("int"), F.lit(0)))
     )
 
     # One row per range: a table of at most n_buckets rows, prefix-summed in
@@ -96,12 +98,11 @@ def assign_surrogate_keys(
     )
 
     within = Window.partitionBy(_BUCKET).orderBy(*order)
+    # Ranked before the starts are added, so that these aren't shuffled with every row.
     return (
-        bucketed.join(F.broadcast(starts), _BUCKET)
-        .withColumn(
-            key_col,
-            (offset_col + F.col(_START) + F.row_number().over(within)).cast("long"),
-        )
+        bucketed.withColumn(key_col, F.row_number().over(within))
+        .join(F.broadcast(starts), _BUCKET)
+        .withColumn(key_col, (offset_col + F.col(_START) + F.col(key_col)).cast("long"))
         .drop(_BUCKET, _START)
     )
 
