@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import as_column, completed_years, year_month
 from wardstar.operators.readmission import completed_stays, readmission_flag
 from wardstar.plans.normalized import with_provider_specialty
+from wardstar.session import materialize
 
 TRAIN_BEFORE = "2024-07-01"
 SEED = 42
@@ -125,6 +126,9 @@ def readmission_risk_model(src: dict[str, DataFrame], train_before=TRAIN_BEFORE,
         "is_training",
         F.coalesce(F.col("encounter_date") < as_column(train_before).cast("timestamp_ntz"), F.lit(False)),
     )
+    # Kept, as every stage of the model and the scoring read the features. A checkpoint keeps
+    # the rows' order, on which sums, and so splits of equal gain, depend.
+    data = materialize(data)
     stages = [
         StringIndexer(inputCol="specialty_name", outputCol="specialty_ix", handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
