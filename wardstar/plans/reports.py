@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.dates import year_month
 from wardstar.functions.numeric import percent_half_up
+from wardstar.functions.spread import spread_by
 from wardstar.operators.facts import billing_totals
 from wardstar.operators.incremental import provider_as_of_lookup
 from wardstar.operators.readmission import completed_stays, readmission_columns, readmission_episodes
@@ -209,10 +210,13 @@ def diagnosis_prevalence_by_month(
     enc = encounters.where(F.col("encounter_date").isNotNull()).select(
         "encounter_id", "patient_id", year_month(F.col("encounter_date")).alias("month")
     )
-    return (
+    links = (
         encounter_diagnoses.select("encounter_id", "diagnosis_id")
         .join(F.broadcast(codes), "diagnosis_id")
         .select("encounter_id", "icd10_code")
+    )
+    return (
+        spread_by(links, "encounter_id")
         .distinct()
         .join(enc, "encounter_id")
         .groupBy("month", "icd10_code")
