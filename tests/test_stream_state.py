@@ -7,6 +7,7 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from wardstar.schemas import SOURCE_SCHEMAS
 from wardstar.session import scratch_path
 from wardstar.streaming import jobs as sj
 from wardstar.streaming.state import BATCH, compact_state, read_state, write_batch
@@ -122,3 +123,20 @@ def test_alert_state_is_not_gathered_by_batch(spark):
     write_batch(spark.createDataFrame([(11, 1, None, 20, True)], sj._ALERT), root, "alerts", 0)
     plan = _unbroadcast(spark, lambda: sj.read_readmission_stream_alerts(spark, root))
     assert f"SortMergeJoin [{BATCH}" not in plan
+
+
+def test_claims_of_a_batch_are_totalled_by_several_tasks(spark):
+    """However few the claims are; made up for the test."""
+    root = scratch_path(spark, "billing-stream-test")
+    encounters = spark.range(1, 41).withColumnRenamed("id", "encounter_id")
+    claims = encounters.select(
+        *[F.col("encounter_id").cast(f.dataType).alias(f.name) if f.name in ("billing_id", "encounter_id")
+          else F.lit(None).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS["billing"]])
+    claims.write.parquet(f"{root}/landing")
+    sj.start_billing_stream_rollup(
+        spark, f"{root}/landing", encounters.where("encounter_id > 1"), f"{root}/state", f"{root}/checkpoint").awaitTermination()
+    parts = read_state(spark, f"{root}/state", "billing_parts", sj._BILLING_PART)
+    written = spark.read.parquet(f"{root}/state/billing_parts").select(F.input_file_name())
+    assert written.distinct().count() > 1
+    assert [r[0] for r in rows_of(parts.select("encounter_id"))] == list(range(2, 41))
+    assert [r["encounter_id"] for r in sj.read_unmatched_claims(spark, f"{root}/state").collect()] == [1]

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from wardstar.functions.dates import year_month
 from wardstar.functions.keys import assign_surrogate_keys, keys_above
+from wardstar.functions.spread import spread_by
 from wardstar.operators import incremental as inc
 from wardstar.operators.facts import assemble_fact, keyed_encounters
 from wardstar.operators.readmission import completed_stays, readmission_columns
@@ -80,7 +81,8 @@ def start_billing_stream_rollup(
         # or deduplicates all of it.
         batch_ids = batch.where(F.col("encounter_id").isNotNull()).select("encounter_id").distinct()
         known = static_ids.join(batch_ids, "encounter_id", "left_semi").distinct()
-        tagged = batch.join(known.withColumn("__known", F.lit(True)), "encounter_id", "left")
+        claims = spread_by(batch, "encounter_id")
+        tagged = claims.join(known.withColumn("__known", F.lit(True)), "encounter_id", "left")
         matched = tagged.where(F.col("__known")).drop("__known")
         part = matched.groupBy("encounter_id").agg(
             F.sum("claim_amount").cast("decimal(22,2)").alias("claim"),
